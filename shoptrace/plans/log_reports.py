@@ -106,3 +106,183 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 def in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return metrics.in_flight(_lat(t), t.run_settings)
+
+
+# Reference SQL (DuckDB) stating what the reports above return, over views named as the tables.
+
+_TX_TYPE_LIST = "['CUSTOMER_SESSION', 'QUERY_DASHBOARD', 'PRICE_UPDATE', 'UPDATE_PRODUCT', 'UPDATE_DELIVERY', 'NONE']"
+
+_LATENCY_CTES = """
+sub AS (
+  SELECT run_id, worker, tid, min(ts) AS submit_ts, arg_min(tx_type, ts) AS tx_type
+  FROM tx_submitted GROUP BY run_id, worker, tid),
+rep AS (
+  SELECT run_id, worker, tid, min(ts) AS end_ts FROM tx_replies GROUP BY run_id, worker, tid),
+cut AS (
+  SELECT rep.* FROM rep JOIN run_settings s USING (run_id) WHERE rep.end_ts <= s.finish_ts),
+lat AS (
+  SELECT sub.run_id, sub.worker, sub.tid, sub.tx_type, cut.end_ts,
+         epoch_us(cut.end_ts) - epoch_us(sub.submit_ts) AS latency_us
+  FROM sub JOIN cut USING (run_id, worker, tid)
+  WHERE epoch_us(cut.end_ts) >= epoch_us(sub.submit_ts))
+"""
+
+TRANSACTION_LATENCIES_SQL = "WITH " + _LATENCY_CTES + """
+SELECT run_id, worker, tid, tx_type, latency_us / 1000.0 AS latency_ms, end_ts FROM lat
+"""
+
+LATENCY_BY_TYPE_SQL = "WITH " + _LATENCY_CTES + f""",
+grid AS (SELECT run_id, unnest({_TX_TYPE_LIST}) AS tx_type FROM run_settings)
+SELECT g.run_id, g.tx_type, count(l.tid) AS n,
+       CASE WHEN count(l.tid) > 0 THEN sum(l.latency_us) / count(l.tid) / 1000.0 ELSE 0.0 END AS mean_ms,
+       CAST(coalesce(sum(l.latency_us), 0) AS BIGINT) AS total_us
+FROM grid g LEFT JOIN lat l USING (run_id, tx_type)
+GROUP BY g.run_id, g.tx_type
+"""
+
+RUN_THROUGHPUT_SQL = "WITH " + _LATENCY_CTES + """,
+c AS (SELECT run_id, count(*) AS completed FROM lat GROUP BY run_id)
+SELECT s.run_id, (epoch_us(s.finish_ts) - epoch_us(s.start_ts)) / 1e6 AS seconds,
+       coalesce(c.completed, 0) AS completed,
+       CASE WHEN epoch_us(s.finish_ts) <> epoch_us(s.start_ts)
+            THEN coalesce(c.completed, 0) / ((epoch_us(s.finish_ts) - epoch_us(s.start_ts)) / 1e6) ELSE 0.0 END
+         AS per_second
+FROM run_settings s LEFT JOIN c USING (run_id)
+"""
+
+_EPOCH_CTES = """,
+er AS (
+  SELECT run_id, start_ts, epoch_ms, (epoch_us(finish_ts) - epoch_us(start_ts)) AS duration_us,
+         CAST(floor((epoch_us(finish_ts) - epoch_us(start_ts)) / (epoch_ms * 1000.0)) AS BIGINT) AS blocks
+  FROM run_settings WHERE epoch_ms > 0),
+ep AS (
+  SELECT l.*, CAST(least(trunc((epoch_us(l.end_ts) - epoch_us(er.start_ts)) / (er.epoch_ms * 1000.0)),
+                         er.blocks - 1) AS BIGINT) + 1 AS epoch
+  FROM lat l JOIN er USING (run_id) WHERE er.blocks >= 1),
+epk AS (SELECT * FROM ep WHERE epoch >= 1)
+"""
+
+EPOCH_LATENCY_SQL = "WITH " + _LATENCY_CTES + _EPOCH_CTES + f""",
+grid AS (
+  SELECT run_id, epoch, unnest({_TX_TYPE_LIST}) AS tx_type
+  FROM (SELECT run_id, unnest(range(1, blocks + 1)) AS epoch FROM er WHERE blocks >= 1))
+SELECT g.run_id, CAST(g.epoch AS INTEGER) AS epoch, g.tx_type, count(e.tid) AS n,
+       CASE WHEN count(e.tid) > 0 THEN sum(e.latency_us) / count(e.tid) / 1000.0 ELSE 0.0 END AS mean_ms
+FROM grid g LEFT JOIN epk e ON e.run_id = g.run_id AND e.epoch = g.epoch AND e.tx_type = g.tx_type
+GROUP BY g.run_id, g.epoch, g.tx_type
+"""
+
+EPOCH_THROUGHPUT_SQL = "WITH " + _LATENCY_CTES + _EPOCH_CTES + """,
+grid AS (SELECT run_id, epoch_ms, blocks, duration_us, unnest(range(1, blocks + 1)) AS epoch FROM er WHERE blocks >= 1)
+SELECT g.run_id, CAST(g.epoch AS INTEGER) AS epoch, count(e.tid) AS n,
+       count(e.tid) / (g.epoch_ms / 1000.0) AS per_second,
+       CASE WHEN g.epoch = g.blocks THEN g.duration_us / 1e6 - (g.blocks - 1) * (g.epoch_ms / 1000.0)
+            ELSE g.epoch_ms / 1000.0 END AS width_s
+FROM grid g LEFT JOIN epk e ON e.run_id = g.run_id AND e.epoch = g.epoch
+GROUP BY g.run_id, g.epoch, g.epoch_ms, g.blocks, g.duration_us
+"""
+
+ORPHAN_COMPLETIONS_SQL = "WITH " + _LATENCY_CTES + """
+SELECT cut.run_id, cut.worker, cut.tid, cut.end_ts AS ts FROM cut
+WHERE NOT EXISTS (SELECT 1 FROM tx_submitted t
+                  WHERE t.run_id = cut.run_id AND t.worker = cut.worker AND t.tid = cut.tid)
+"""
+
+NEGATIVE_LATENCIES_SQL = "WITH " + _LATENCY_CTES + """
+SELECT sub.run_id, sub.worker, sub.tid, sub.tx_type,
+       (epoch_us(cut.end_ts) - epoch_us(sub.submit_ts)) / 1000.0 AS latency_ms
+FROM sub JOIN cut USING (run_id, worker, tid) WHERE cut.end_ts < sub.submit_ts
+"""
+
+TRANSACTION_OUTCOMES_SQL = "WITH " + _LATENCY_CTES + """,
+b AS (
+  SELECT coalesce(sub.run_id, rep.run_id) AS run_id, coalesce(sub.worker, rep.worker) AS worker,
+         coalesce(sub.tid, rep.tid) AS tid, sub.tx_type, sub.submit_ts, rep.end_ts
+  FROM sub FULL OUTER JOIN rep ON sub.run_id = rep.run_id AND sub.worker = rep.worker AND sub.tid = rep.tid),
+o AS (
+  SELECT b.*, CASE WHEN b.end_ts IS NULL THEN 'unfinished'
+                   WHEN b.end_ts > s.finish_ts THEN 'late'
+                   WHEN b.submit_ts IS NULL THEN 'orphan'
+                   WHEN b.end_ts < b.submit_ts THEN 'negative' ELSE 'ok' END AS outcome
+  FROM b LEFT JOIN run_settings s USING (run_id))
+SELECT run_id, worker, tid, tx_type, outcome,
+       CASE WHEN outcome IN ('ok', 'negative') THEN (epoch_us(end_ts) - epoch_us(submit_ts)) / 1000.0 END
+         AS latency_ms
+FROM o
+"""
+
+DUPLICATE_COUNTS_SQL = """
+SELECT 'submitted' AS log, run_id, worker, count(*) AS rows, count(DISTINCT tid) AS tids,
+       count(*) - count(DISTINCT tid) AS surplus FROM tx_submitted GROUP BY run_id, worker
+UNION ALL
+SELECT 'replies', run_id, worker, count(*), count(DISTINCT tid), count(*) - count(DISTINCT tid)
+FROM tx_replies GROUP BY run_id, worker
+"""
+
+MIX_HISTOGRAM_SQL = "WITH " + _LATENCY_CTES + f""",
+grid AS (SELECT run_id, unnest({_TX_TYPE_LIST}) AS tx_type FROM run_settings),
+c AS (SELECT run_id, tx_type, count(*) AS requests FROM sub GROUP BY run_id, tx_type),
+j AS (SELECT g.run_id, g.tx_type, coalesce(c.requests, 0) AS requests
+      FROM grid g LEFT JOIN c USING (run_id, tx_type))
+SELECT run_id, tx_type, requests,
+       CASE WHEN sum(requests) OVER (PARTITION BY run_id) > 0
+            THEN requests / sum(requests) OVER (PARTITION BY run_id) ELSE 0.0 END AS share
+FROM j
+"""
+
+RETRY_OUTCOMES_SQL = """
+WITH a AS (
+  SELECT run_id, worker, tid, attempt, min(ts) AS ts, bool_or(ok) AS ok
+  FROM checkout_attempts WHERE attempt BETWEEN 1 AND 3 GROUP BY run_id, worker, tid, attempt)
+SELECT run_id, worker, tid, CAST(count(*) AS INTEGER) AS attempts,
+       CAST(count(*) FILTER (WHERE NOT ok) AS INTEGER) AS failures,
+       CASE WHEN bool_or(ok) THEN 'success' ELSE 'failed' END AS outcome,
+       arg_min(ts, attempt) FILTER (WHERE ok) AS success_ts
+FROM a GROUP BY run_id, worker, tid
+"""
+
+FIRST_PER_TID_SQL = """
+SELECT 'submitted' AS log, run_id, worker, tid, arg_min(tx_type, ts) AS tx_type,
+       arg_min(actor_id, ts) AS actor_id, min(ts) AS ts
+FROM tx_submitted GROUP BY run_id, worker, tid
+UNION ALL
+SELECT 'replies', run_id, worker, tid, NULL, NULL, min(ts) FROM tx_replies GROUP BY run_id, worker, tid
+"""
+
+COMPLETED_BY_CUTOFF_SQL = """
+SELECT r.run_id, r.worker, r.tid, r.ts FROM tx_replies r JOIN run_settings s USING (run_id)
+WHERE r.ts <= s.finish_ts
+"""
+
+RUN_LABELS_SQL = """
+SELECT run_id, CAST(epoch_ms(start_ts) AS VARCHAR) || '#' || concat_ws('_', run_id, n_customers, concurrency,
+       n_products, upper(trim(seller_dist)), upper(trim(key_dist))) AS label
+FROM run_settings
+"""
+
+COMPARE_RUNS_SQL = "WITH " + _LATENCY_CTES + """,
+c AS (SELECT run_id, count(*) AS completed, avg(latency_us / 1000.0) AS mean_ms,
+             avg(latency_us / 1000.0) FILTER (WHERE tx_type = 'CUSTOMER_SESSION') AS session_mean_ms
+      FROM lat GROUP BY run_id)
+SELECT s.run_id, s.concurrency, s.n_customers, s.n_products, upper(trim(s.seller_dist)) AS seller_dist,
+       upper(trim(s.key_dist)) AS key_dist, coalesce(c.completed, 0) AS completed,
+       CASE WHEN epoch_us(s.finish_ts) <> epoch_us(s.start_ts)
+            THEN coalesce(c.completed, 0) / ((epoch_us(s.finish_ts) - epoch_us(s.start_ts)) / 1e6) ELSE 0.0 END
+         AS per_second,
+       coalesce(c.mean_ms, 0.0) AS mean_ms, coalesce(c.session_mean_ms, 0.0) AS session_mean_ms
+FROM run_settings s LEFT JOIN c USING (run_id)
+"""
+
+LATENCY_PERCENTILES_SQL = "WITH " + _LATENCY_CTES + _EPOCH_CTES + """,
+allrows AS (SELECT run_id, 0 AS epoch, tx_type, latency_us FROM lat
+            UNION ALL SELECT run_id, epoch, tx_type, latency_us FROM epk)
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch, tx_type, count(*) AS n,
+       quantile_cont(latency_us, 0.5) / 1000.0 AS p50_ms, quantile_cont(latency_us, 0.9) / 1000.0 AS p90_ms,
+       quantile_cont(latency_us, 0.99) / 1000.0 AS p99_ms, max(latency_us) / 1000.0 AS max_ms
+FROM allrows GROUP BY run_id, epoch, tx_type
+"""
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in [
+        "run_settings", "shop_sellers", "catalog_products", "stock_levels", "shoppers", "tx_submitted",
+        "tx_replies", "mark_feed", "product_history", "cart_snapshots", "cart_events", "checkout_attempts"])
