@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.functions.timecols import diff_micros, micros_to_ms
-from shoptrace.schemas import LOG_KEY
+from shoptrace.schemas import LOG_KEY, TX_TYPES
 from shoptrace.session import bounded_broadcast
 
 
@@ -21,7 +21,9 @@ def first_per_tid(log: DataFrame, ts: str = "ts", carry: list[str] | None = None
 
     Written as a hash aggregate over ``min(struct(ts, ...))`` rather than a ranking
     window, so each map task pre-aggregates before the shuffle and ties on the
-    timestamp resolve by the carried columns, deterministically.
+    timestamp resolve by the carried columns, deterministically. For the two logs
+    use ``first_submissions`` and ``first_replies``, whose buffers are fixed-width
+    and so stay in Spark's hash aggregation.
     """
     carry = [c for c in (carry or []) if c not in LOG_KEY and c != ts]
     best = F.min(F.struct(F.col(ts).alias(ts), *[F.col(c) for c in carry])).alias("_best")
@@ -29,14 +31,31 @@ def first_per_tid(log: DataFrame, ts: str = "ts", carry: list[str] | None = None
     return out.select(*LOG_KEY, *[F.col(f"_best.{c}").alias(c) for c in [ts] + carry])
 
 
+def _type_array():
+    return F.array(*[F.lit(t) for t in TX_TYPES])
+
+
 def first_submissions(submitted: DataFrame) -> DataFrame:
-    """Earliest submitted row per key: run_id, worker, tid, ts, tx_type, actor_id."""
-    return first_per_tid(submitted, "ts", ["tx_type", "actor_id"])
+    """Earliest submitted row per key: run_id, worker, tid, ts, tx_type, actor_id.
+
+    The type travels as its enum position and the actor as a number, so every
+    aggregation buffer is fixed-width and the plan uses a partial hash aggregate
+    (no sort of the log). Copies share their timestamp and values, so ties are moot.
+    """
+    types = _type_array()
+    code = F.array_position(types, F.col("tx_type")).cast("int")
+    agg = submitted.groupBy(*LOG_KEY).agg(
+        F.min("ts").alias("ts"),
+        F.min_by(code, F.col("ts")).alias("_code"),
+        F.min_by(F.col("actor_id"), F.col("ts")).alias("actor_id"),
+    )
+    tx_type = F.when(F.col("_code") > 0, F.element_at(types, F.col("_code")))
+    return agg.select(*LOG_KEY, "ts", tx_type.alias("tx_type"), "actor_id")
 
 
 def first_replies(replies: DataFrame) -> DataFrame:
     """Earliest reply per key: run_id, worker, tid, ts."""
-    return first_per_tid(replies, "ts")
+    return replies.groupBy(*LOG_KEY).agg(F.min("ts").alias("ts"))
 
 
 def merge_logs(**by_worker: DataFrame) -> DataFrame:
