@@ -286,3 +286,13 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in [
         "run_settings", "shop_sellers", "catalog_products", "stock_levels", "shoppers", "tx_submitted",
         "tx_replies", "mark_feed", "product_history", "cart_snapshots", "cart_events", "checkout_attempts"])
+
+
+def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's summary, per-type latency, epochs, aborts and anomalies, in reading order."""
+    from shoptrace.operators import audit, marks, report
+
+    t = Tables(spark, tables_dir)
+    aborts = marks.abort_counts(marks.valid_marks(t.mark_feed), t.run_settings)
+    anomalies = audit.anomaly_counts(t.cart_snapshots, t.product_history, t.run_settings)
+    return report.ordered_report(report.run_report(_lat(t), t.run_settings, aborts, anomalies))
