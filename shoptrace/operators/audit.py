@@ -28,8 +28,11 @@ CART_COLUMNS = ["run_id", "customer_id", "tid", "item_idx", "seller_id", "produc
 
 
 def distinct_items(carts: DataFrame) -> DataFrame:
-    """Cart rows with exact copies counted once (an item is run, tid, item_idx)."""
-    return carts.dropDuplicates(ITEM_KEY)
+    """Cart rows with exact copies counted once (an item is run, tid, item_idx).
+
+    Rows sharing the item key are whole copies, so a distinct (hash aggregate) is
+    used instead of a key deduplication with string ``first()`` buffers."""
+    return carts.select(*CART_COLUMNS).distinct()
 
 
 def tracked_carts(carts: DataFrame, submitted: DataFrame) -> DataFrame:
@@ -160,11 +163,11 @@ def cart_divergences(carts: DataFrame, catalog: DataFrame, history: DataFrame, s
     OUT_OF_STOCK (no stock row, or less available than the quantity), IN_STOCK.
     """
     items = distinct_items(carts)
-    cat = catalog.dropDuplicates(["seller_id", "product_id"]).select(
-        "seller_id", "product_id", F.col("version").alias("_cv"), F.col("price_cents").alias("_cp"))
+    cat = catalog.select("seller_id", "product_id", F.col("version").alias("_cv"),
+                         F.col("price_cents").alias("_cp")).distinct()
     last = latest_per_product(history).select(
         "run_id", "seller_id", "product_id", F.col("version").alias("_hv"), F.col("price_cents").alias("_hp"))
-    st = stock.dropDuplicates(["seller_id", "product_id"]).select("seller_id", "product_id", "qty_available")
+    st = stock.select("seller_id", "product_id", "qty_available").distinct()
     x = items.join(cat, ["seller_id", "product_id"], "left").join(last, ["run_id", "seller_id", "product_id"], "left")
     x = x.join(st, ["seller_id", "product_id"], "left")
     in_cat = F.col("_cv").isNotNull() | F.col("_cp").isNotNull()

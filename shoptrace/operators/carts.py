@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrace.operators.blocks import running_sum_before
 from shoptrace.operators.logs import first_submissions
 from shoptrace.session import bounded_broadcast
 
@@ -16,12 +17,16 @@ def cart_sessions(events: DataFrame) -> DataFrame:
 
     Per (run_id, customer_id), events in seq order are cut after every checkout or
     seal; cart_no counts closing events before the row, so every event knows its
-    cart without a self-join. A trailing piece with no closing event is open.
+    cart without a self-join. A trailing piece with no closing event is open. The
+    running count is taken in bounded seq blocks, so one customer's events are
+    never scanned by a single task.
     """
-    e = events.dropDuplicates(["run_id", "customer_id", "seq"])
+    # Events sharing (run_id, customer_id, seq) are whole copies.
+    e = events.select("run_id", "customer_id", "seq", "ts", "action", "seller_id", "product_id",
+                      "quantity").distinct()
     closes = F.col("action").isin(*CLOSING).cast("int")
-    w = Window.partitionBy("run_id", "customer_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    e = e.withColumn("cart_no", (F.coalesce(F.sum(closes).over(w), F.lit(0)) + 1).cast("int"))
+    e = running_sum_before(e, ["run_id", "customer_id"], "seq", closes, "_closed")
+    e = e.withColumn("cart_no", (F.col("_closed") + 1).cast("int"))
     g = e.groupBy("run_id", "customer_id", "cart_no").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.max_by("action", "seq").alias("_last_action"),

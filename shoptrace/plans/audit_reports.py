@@ -26,7 +26,8 @@ def version_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def products_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product state seen by every cart add event at its time."""
     t = Tables(spark, tables_dir)
-    reads = t.cart_events.where(F.col("action") == "add").dropDuplicates(["run_id", "customer_id", "seq"])
+    reads = t.cart_events.where(F.col("action") == "add").select(
+        "run_id", "customer_id", "seq", "ts", "seller_id", "product_id").distinct()
     timed = history.update_times(t.product_history, t.tx_submitted)
     return history.products_as_of(reads, timed, t.catalog_products)
 
