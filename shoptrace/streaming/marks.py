@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrace.functions.marks import decode_mark, has_body
+from shoptrace.functions.marks import decode_marks, has_body
 from shoptrace.streaming.common import run_available, start_available
 
 MARK_FIELDS = ["worker", "tid", "tx_type", "actor_id", "status", "source", "problem"]
@@ -16,8 +16,8 @@ INGEST_COLUMNS = ["run_id", "worker", "tid", "tx_type", "actor_id", "status", "s
 def _decoded(feed: DataFrame, delay: str) -> DataFrame:
     """Watermark on the raw feed (so any row advances event time), then decode."""
     f = feed.withWatermark("arrival_ts", delay).where(has_body(F.col("body")))
-    f = f.withColumn("_m", decode_mark(F.col("body")))
-    return f.select("feed_offset", "run_id", "arrival_ts", *[F.col(f"_m.{c}").alias(c) for c in MARK_FIELDS])
+    return decode_marks(f.select("feed_offset", "run_id", "arrival_ts", "body")).select(
+        "feed_offset", "run_id", "arrival_ts", *MARK_FIELDS)
 
 
 def ingest_marks(feed: DataFrame, out_dir: str, delay: str = "10 minutes") -> dict[str, str]:
@@ -68,9 +68,8 @@ def stream_poison_counts(feed: DataFrame, out_dir: str) -> str:
     The aggregate lives in the query's state store; each micro-batch replaces the
     small count table (idempotent if a batch is replayed after a restart).
     """
-    f = feed.where(has_body(F.col("body"))).withColumn("_m", decode_mark(F.col("body")))
-    valid = f.where(F.col("_m.problem").isNull()).select(
-        "run_id", F.col("_m.tx_type").alias("tx_type"), F.col("_m.status").alias("status"))
+    f = decode_marks(feed.where(has_body(F.col("body"))).select("run_id", "body"))
+    valid = f.where(F.col("problem").isNull()).select("run_id", "tx_type", "status")
     counts = valid.where(F.col("status") != "SUCCESS").groupBy("run_id", "tx_type").agg(
         F.count(F.lit(1)).alias("poison"))
     path = f"{out_dir}/counts"
