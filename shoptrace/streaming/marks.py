@@ -13,9 +13,22 @@ INGEST_COLUMNS = ["run_id", "worker", "tid", "tx_type", "actor_id", "status", "s
                   "feed_offset", "outcome"]
 
 
+def _after_watermark(cond, event_col: str = "arrival_ts"):
+    """``cond`` as one predicate that reads the event-time column, so the optimizer
+    keeps the filter above the watermark (filters not reading it are pushed below,
+    where dropped rows would no longer advance event time and, after decoding,
+    the whole decode would be copied into the pushed filter)."""
+    return F.when(F.col(event_col).isNotNull(), cond).otherwise(F.lit(False))
+
+
 def _decoded(feed: DataFrame, delay: str) -> DataFrame:
-    """Watermark on the raw feed (so any row advances event time), then decode."""
-    f = feed.withWatermark("arrival_ts", delay).where(has_body(F.col("body")))
+    """Watermark on the raw feed (so any row advances event time), then decode.
+
+    The optimizer pushes filters that do not read the event-time column below the
+    watermark, which would let blank rows (such as a feed's closing row) stop
+    advancing it; the body test is therefore one predicate that reads arrival_ts.
+    """
+    f = feed.withWatermark("arrival_ts", delay).where(_after_watermark(has_body(F.col("body"))))
     return decode_marks(f.select("feed_offset", "run_id", "arrival_ts", "body")).select(
         "feed_offset", "run_id", "arrival_ts", *MARK_FIELDS)
 
@@ -31,11 +44,11 @@ def ingest_marks(feed: DataFrame, out_dir: str, delay: str = "10 minutes") -> di
     commit exactly once per batch, and resume from their checkpoints.
     """
     dec = _decoded(feed, delay)
-    bad = dec.where(F.col("problem").isNotNull()).select("feed_offset", "run_id", "arrival_ts", "problem")
+    bad = dec.where(_after_watermark(F.col("problem").isNotNull())).select("feed_offset", "run_id", "arrival_ts", "problem")
     q1 = start_available(
         bad.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/_ck/quarantine"),
         f"{out_dir}/quarantine")
-    good = dec.where(F.col("problem").isNull())
+    good = dec.where(_after_watermark(F.col("problem").isNull()))
     best = F.min(F.struct("feed_offset", "tx_type", "actor_id", "status", "source", "arrival_ts")).alias("_b")
     agg = good.groupBy("run_id", "worker", "tid", F.session_window("arrival_ts", delay).alias("_w")).agg(best)
     routed = agg.select(
