@@ -12,7 +12,9 @@ core. The operators here take an integer order column (such as the history's
 3. the summary rows, at most ``max(order) / block_rows + 1`` per key, are scanned
    per key and joined back on ``(key, block)``.
 
-Results are exact and equal to the single window over the whole key.
+Results are exact and equal to the single window over the whole key. Order
+columns without such blocks (timestamps) use ``ranged_running_max``, which splits
+a key over range partitions instead.
 """
 
 from __future__ import annotations
@@ -91,3 +93,30 @@ def running_sum_before(df: DataFrame, keys: Sequence[str], order: str, expr: Col
     j = b.join(carry, [*keys, BLOCK], "left")
     return j.withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))).drop(
         "_x", "_local", "_carry", BLOCK)
+
+
+def ranged_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                       include_current: bool = True, partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: the max of ``value`` (nulls ignored) over the rows before, and with
+    ``include_current`` up to, this one by ``order`` within ``keys``.
+
+    For order columns without a bounded block (timestamps), rows are range-partitioned
+    on (keys, order): a key with many rows spans several partitions, rows equal in all
+    of (keys, order) share one. Each (partition, key) is scanned by a window, one max
+    per (key, partition) is carried into the later partitions of that key (at most
+    ``partitions`` summary rows per key), and the carry is joined back. Range bounds
+    come from sampling, which after a shuffle depends on row order, so the numbered
+    rows are checkpointed to the shared checkpoint folder: the scan and the carry
+    read the same partition numbers, also after a lost executor.
+    """
+    from shoptrace.session import cut_lineage
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = cut_lineage(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()))
+    frame = (Window.unboundedPreceding, 0 if include_current else -1)
+    r = r.withColumn("_local", F.max(value).over(Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(*frame)))
+    part = r.groupBy(*keys, "_pid").agg(F.max(value).alias("_pmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = part.withColumn("_carry", F.max("_pmax").over(earlier)).select(*keys, "_pid", "_carry")
+    j = r.join(carry, [*keys, "_pid"], "left")
+    return j.withColumn(out, F.greatest("_local", "_carry")).drop("_pid", "_local", "_carry")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrace.operators.blocks import running_sum_before
+from shoptrace.operators.blocks import ranged_running_max, running_sum_before
 from shoptrace.operators.logs import first_submissions
 from shoptrace.session import bounded_broadcast
 
@@ -62,12 +62,12 @@ def overlapping_sessions(spans: DataFrame) -> DataFrame:
     """Sessions that started while an earlier session of the same customer was open.
 
     Per (run_id, actor_id) sessions are ordered by start then tid; a running max of
-    the earlier end times finds the overlap, and the blocking session is the
+    the earlier end times (range-partitioned, so one customer is not one task) finds
+    the overlap, and the blocking session is the
     earlier one with that end (smallest tid on ties).
     """
-    order = ["start_ts", "tid"]
-    w = Window.partitionBy("run_id", "actor_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    s = spans.withColumn("_prev_end", F.max("end_ts").over(w))
+    s = ranged_running_max(spans, ["run_id", "actor_id"], ["start_ts", "tid"], "end_ts", "_prev_end",
+                           include_current=False)
     hit = s.where(F.col("start_ts") < F.col("_prev_end"))
     cand = spans.select("run_id", "actor_id", F.col("tid").alias("blocking_tid"),
                         F.col("start_ts").alias("_bs"), F.col("end_ts").alias("_prev_end"))

@@ -67,3 +67,35 @@ def test_running_sum_before(spark, frame, block_rows):
 def test_rejects_empty_blocks(frame):
     with pytest.raises(ValueError):
         blocks.with_blocks(frame, "seq", 0)
+
+
+TIMED = "k bigint, t bigint, tie string, v bigint"
+
+
+def _timed(seed: int):
+    rnd = random.Random(seed)
+    rows = []
+    for k in range(5):
+        # Key 0 holds most rows; times repeat so ties on t are common; values may be null.
+        for _ in range(400 if k == 0 else rnd.randint(0, 15)):
+            rows.append((k, rnd.randint(0, 60), f"r{rnd.randint(0, 10 ** 6)}", None if rnd.random() < 0.3 else rnd.randint(0, 999)))
+    return rows
+
+
+@pytest.mark.parametrize("include_current", [True, False])
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_ranged_running_max(spark, include_current, partitions):
+    rows = _timed(11)
+    df = spark.createDataFrame(rows, TIMED)
+    got = blocks.ranged_running_max(df, ["k"], ["t", "tie"], "v", "m", include_current, partitions)
+    want = {}
+    for k in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        best = None
+        for r in seq:
+            if include_current and r[3] is not None:
+                best = r[3] if best is None else max(best, r[3])
+            want[(r[0], r[1], r[2])] = best
+            if not include_current and r[3] is not None:
+                best = r[3] if best is None else max(best, r[3])
+    assert {(r["k"], r["t"], r["tie"]): r["m"] for r in got.collect()} == want
