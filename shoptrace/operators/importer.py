@@ -9,7 +9,7 @@ category and one stock row each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.operators import generate
@@ -42,8 +42,9 @@ def import_catalog(bundle: dict[str, DataFrame]) -> DataFrame:
     pairs = pairs.join(sellers.select(F.col("key").alias("seller_key"), F.col("new_id").alias("seller_id"),
                                       F.col("city").alias("seller_city"), F.col("state").alias("seller_state")),
                        "seller_key")
-    w = Window.partitionBy("seller_id").orderBy("product_key")
-    pairs = pairs.withColumn("product_id", F.row_number().over(w).cast("bigint"))
+    # Dense product ids per seller by range-partitioned numbering, so a seller with a
+    # large share of the catalog is not numbered by a single task.
+    pairs = number_rows(pairs, ["product_key"], ["seller_id"], name="product_id")
     return pairs.select("seller_id", "product_id", "seller_key", "product_key", "category", "seller_city",
                         "seller_state")
 
