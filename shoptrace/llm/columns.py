@@ -28,10 +28,7 @@ def words(text: Column) -> Column:
 
 
 def n_words(text: Column) -> Column:
-    """Number of words, without keeping them: white space runs become one blank each."""
-    blanks = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " "))
-    return F.when(blanks == "", F.lit(0)).otherwise(
-        F.length(blanks) - F.length(F.translate(blanks, " ", "")) + 1).cast("bigint")
+    return F.size(words(text)).cast("bigint")
 
 
 def span_list(spans: Column) -> Column:
