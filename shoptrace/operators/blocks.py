@@ -151,33 +151,35 @@ def range_block(key: Column, bounds: Sequence) -> Column:
 
 
 def with_next(df: DataFrame, order: Sequence[str], values: Sequence[str], prefix: str = "next_",
-              wrap: bool = False, blocks: int | None = None, prepare=None) -> DataFrame:
+              previous: str | None = None, wrap: bool = False, blocks: int | None = None, prepare=None) -> DataFrame:
     """Adds ``prefix + value``: the values of the next row by ``order`` over the whole
-    table, null after the last row (with ``wrap``, the first row's).
+    table, null after the last row (with ``wrap``, the first row's). With ``previous``,
+    the values of the row before are added under that prefix too, null for the first.
 
     Rows are cut into ranges of ``order[0]``; each range is scanned on its own and gets
-    a copy of the row that opens the next one, so no task sees the whole table.
-    ``prepare`` may add columns named in ``values``; it runs once per row.
+    copies of the rows on either side, so no task sees the whole table. ``prepare`` may
+    add columns named in ``values``; it runs once per row.
     """
     n = blocks or 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = order[0]
-    own = df.withColumn(BLOCK, range_block(F.col(key), range_bounds(df, key, n)))
-    opening = [r for r in own.groupBy(BLOCK).agg(F.min(F.struct(*order[:1])).alias("k")).orderBy(BLOCK).collect()]
-    if not opening:
-        own = prepare(own) if prepare else own
-        return own.withColumns({prefix + v: F.col(v) for v in values}).drop(BLOCK)
-    targets = [(after["k"][0], before[BLOCK]) for before, after in zip(opening, opening[1:])]
-    if wrap:
-        targets.append((opening[0]["k"][0], opening[-1][BLOCK]))
-    guests = df.limit(0).withColumn(BLOCK, F.lit(0))
-    if targets:
+    own = df.withColumn(BLOCK, range_block(F.col(key), range_bounds(df, key, n))).withColumn("_side", F.lit(0))
+    edges = own.groupBy(BLOCK).agg(F.min(key).alias("low"), F.max(key).alias("high")).orderBy(BLOCK).collect()
+    guests = [(b["low"], a[BLOCK], 1) for a, b in zip(edges, edges[1:])]
+    if wrap and edges:
+        guests.append((edges[0]["low"], edges[-1][BLOCK], 1))
+    if previous is not None:
+        guests += [(a["high"], b[BLOCK], -1) for a, b in zip(edges, edges[1:])]
+    if guests:
         kind = df.schema[key].dataType.simpleString()
-        small = df.sparkSession.createDataFrame(targets, f"_open {kind}, {BLOCK} int")
-        guests = df.join(F.broadcast(small), F.col(key).eqNullSafe(F.col("_open"))).drop("_open")
-    both = own.withColumn("_guest", F.lit(False)).unionByName(guests.withColumn("_guest", F.lit(True)))
-    both = prepare(both) if prepare else both
-    w = Window.partitionBy(BLOCK).orderBy("_guest", *order)
-    following = F.lead(F.struct(*values)).over(w)
-    return both.withColumn("_next", following).where(~F.col("_guest")).select(
-        *[c for c in both.columns if c not in (BLOCK, "_guest")],
-        *[F.col("_next")[v].alias(prefix + v) for v in values])
+        small = df.sparkSession.createDataFrame(guests, f"_edge {kind}, {BLOCK} int, _side int")
+        own = own.unionByName(df.join(F.broadcast(small), F.col(key).eqNullSafe(F.col("_edge"))).drop("_edge"))
+    both = prepare(own) if prepare else own
+    w = Window.partitionBy(BLOCK).orderBy("_side", *order)
+    added = {"_next": F.lead(F.struct(*values)).over(w)}
+    names = [(prefix, "_next")]
+    if previous is not None:
+        added["_before"] = F.lag(F.struct(*values)).over(w)
+        names.append((previous, "_before"))
+    return both.withColumns(added).where("_side = 0").select(
+        *[c for c in both.columns if c not in (BLOCK, "_side")],
+        *[F.col(of)[v].alias(p + v) for p, of in names for v in values])
