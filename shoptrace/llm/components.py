@@ -9,7 +9,8 @@ from shoptrace.session import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); the component is its least node.
+    """(node, component) for every node of ``links`` (a, b) that is not itself the least of
+    its component; the component is named by that least node.
 
     Alternates two steps until nothing changes: every node's larger neighbours are
     linked to its least neighbour, then its smaller ones are. Links turn into stars
