@@ -41,13 +41,11 @@ def pick(seed: int, tag: str, words: list[str], *keys) -> Column:
 
 
 def _chunked_picks(seed: int, tag: str, n: int, size: int, *keys) -> list[Column]:
-    """n indexes in 1..size carved from as few 52-bit hashes as possible."""
-    bits = max(1, (size - 1).bit_length())
-    per = 52 // bits
-    hashes = [hash_bits(seed, f"{tag}#{g}", *keys) for g in range((n + per - 1) // per)]
-    mask = (1 << bits) - 1
+    """n indexes in 1..size, four from each 52-bit hash. Scaling 13 bits to the size
+    makes all indexes equally likely to within size / 2**13."""
+    hashes = [hash_bits(seed, f"{tag}#{g}", *keys) for g in range((n + 3) // 4)]
     return [
-        (F.pmod(F.shiftright(hashes[i // per], (i % per) * bits).bitwiseAND(F.lit(mask)), F.lit(size)) + 1).cast("int")
+        (F.shiftright(F.shiftright(hashes[i // 4], i % 4 * 13).bitwiseAND(F.lit(8191)) * size, 13) + 1).cast("int")
         for i in range(n)
     ]
 

@@ -117,23 +117,22 @@ def mix_histogram(first_submitted: DataFrame, runs: DataFrame) -> DataFrame:
 def retry_outcomes(attempts: DataFrame, max_attempts: int = 3) -> DataFrame:
     """One outcome per transaction from its checkout attempts.
 
-    Repeated attempt numbers count once; the attempt sets are kept as bit masks so
-    the whole reduction is a single partial-aggregated pass per key.
+    Attempts numbered above ``max_attempts`` are ignored; repeated attempt numbers count
+    once. Rows are shuffled once, by transaction, and reduced per attempt and then per
+    transaction from that partitioning.
     """
-    if not 1 <= max_attempts <= 62:
-        raise ValueError("max_attempts must lie in 1..62")
-    a = attempts.where((F.col("attempt") >= 1) & (F.col("attempt") <= max_attempts))
-    bit = F.expr("shiftleft(cast(1 as bigint), attempt)")
-    agg = a.groupBy(*LOG_KEY).agg(
-        F.bit_or(bit).alias("_all"),
-        F.bit_or(F.when(~F.col("ok"), bit).otherwise(F.lit(0).cast("bigint"))).alias("_failed"),
+    a = attempts.where(F.col("attempt") <= max_attempts).repartition(*LOG_KEY)
+    per = a.groupBy(*LOG_KEY, "attempt").agg(F.min("ts").alias("ts"), F.bool_or("ok").alias("ok"))
+    agg = per.groupBy(*LOG_KEY).agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count_if(~F.col("ok")).alias("_failed"),
         F.bool_or("ok").alias("_any_ok"),
         F.min(F.when(F.col("ok"), F.struct("attempt", "ts"))).alias("_win"),
     )
     return agg.select(
         *LOG_KEY,
-        F.bit_count("_all").cast("int").alias("attempts"),
-        F.bit_count("_failed").cast("int").alias("failures"),
+        F.col("_all").cast("int").alias("attempts"),
+        F.col("_failed").cast("int").alias("failures"),
         F.when(F.col("_any_ok"), F.lit("success")).otherwise(F.lit("failed")).alias("outcome"),
         F.col("_win.ts").alias("success_ts"),
     )

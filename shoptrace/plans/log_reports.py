@@ -233,7 +233,7 @@ FROM j
 RETRY_OUTCOMES_SQL = """
 WITH a AS (
   SELECT run_id, worker, tid, attempt, min(ts) AS ts, bool_or(ok) AS ok
-  FROM checkout_attempts WHERE attempt BETWEEN 1 AND 3 GROUP BY run_id, worker, tid, attempt)
+  FROM checkout_attempts WHERE attempt <= 3 GROUP BY run_id, worker, tid, attempt)
 SELECT run_id, worker, tid, CAST(count(*) AS INTEGER) AS attempts,
        CAST(count(*) FILTER (WHERE NOT ok) AS INTEGER) AS failures,
        CASE WHEN bool_or(ok) THEN 'success' ELSE 'failed' END AS outcome,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,19 +72,21 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/shoptrace/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that the path belongs to."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 def ship_package(spark: SparkSession) -> str | None:
-    """Zip this package into the shared folder and add it to the executors' Python
+    """Zip this package on the driver and add it to the executors' Python
     path, so pandas-backed operators run wherever the driver was started. Once per
     Spark context; returns the archive path (None when already shipped)."""
     sc = spark.sparkContext
     if sc.getLocalProperty("shoptrace.shipped") == "1" or getattr(sc, "_shoptrace_shipped", False):
         return None
     here = os.path.dirname(os.path.abspath(__file__))
-    target = shared_dir(spark, "pyfiles")
-    if "://" in target and not target.startswith("file:"):
-        return None
-    local = target.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
+    local = tempfile.mkdtemp(prefix="shoptrace-pyfiles-")
     archive = shutil.make_archive(os.path.join(local, "shoptrace"), "zip", os.path.dirname(here), "shoptrace")
     sc.addPyFile(archive)
     sc._shoptrace_shipped = True

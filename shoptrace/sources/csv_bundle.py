@@ -7,10 +7,10 @@ nothing depends on schema inference.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrace.session import path_exists
+
 # Logical name -> file name of the six files a bundle must contain.
 BUNDLE_FILES = {
     "sellers": "sellers.csv",
@@ -26,15 +26,6 @@ class MissingBundleFile(FileNotFoundError):
     pass
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return Path(path).exists()
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_csv_bundle(spark: SparkSession, bundle_dir: str, files: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Check that all six files exist, then load each (header, comma, all text).
 
@@ -42,7 +33,7 @@ def read_csv_bundle(spark: SparkSession, bundle_dir: str, files: dict[str, str]
     """
     files = files or BUNDLE_FILES
     paths = {k: f"{bundle_dir.rstrip('/')}/{v}" for k, v in files.items()}
-    missing = [p for p in paths.values() if not _exists(spark, p)]
+    missing = [p for p in paths.values() if not path_exists(spark, p)]
     if missing:
         raise MissingBundleFile(f"bundle incomplete, missing: {', '.join(missing)}")
     return {k: spark.read.option("header", True).option("inferSchema", False).csv(p) for k, p in paths.items()}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrace.schemas import SCHEMAS
+from shoptrace.session import path_exists
 
 
 def stream_table(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None,
@@ -25,6 +26,13 @@ def stream_table(spark: SparkSession, source_dir: str, table: str, max_files_per
     return reader.parquet(source_dir)
 
 
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a streaming job has written so far; empty if it has written nothing yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``trigger(availableNow=True)`` and surface errors."""
     query.awaitTermination()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrace.functions.timecols import micros
-from shoptrace.streaming.common import run_available, start_available
+from shoptrace.streaming.common import read_sink, run_available, start_available
 
 MATCH_SCHEMA = ("run_id bigint, worker string, tid string, tx_type string, submit_us bigint, "
                 "first_reply_us bigint, answered_in_grace boolean")
@@ -62,7 +62,7 @@ def stream_matches(submitted: DataFrame, replies: DataFrame, out_dir: str, horiz
 def per_key(spark: SparkSession, path: str) -> DataFrame:
     """Sessions regrouped per key: the earliest submission (with its session's grace
     check) and the earliest reply over all sessions."""
-    m = _read(spark, path)
+    m = read_sink(spark, path, MATCH_SCHEMA)
     g = m.groupBy("run_id", "worker", "tid").agg(
         F.min(F.when(F.col("submit_us").isNotNull(), F.struct("submit_us", "tx_type", "answered_in_grace"))).alias("_s"),
         F.min("first_reply_us").alias("first_reply_us"),
@@ -71,13 +71,6 @@ def per_key(spark: SparkSession, path: str) -> DataFrame:
         "run_id", "worker", "tid", "_s.tx_type", "_s.submit_us", "first_reply_us", "_s.answered_in_grace")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], MATCH_SCHEMA)
-
-
 def matched_latencies(spark: SparkSession, matches_path: str, runs: DataFrame, max_latency_s: float) -> DataFrame:
     """Latencies from streamed matches: reply within the run's cutoff and 0..max_latency."""
     from shoptrace.operators.logs import with_run_window

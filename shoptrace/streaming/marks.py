@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrace.functions.marks import decode_marks, has_body
-from shoptrace.streaming.common import run_available, start_available
+from shoptrace.streaming.common import read_sink, run_available, start_available
 
 MARK_FIELDS = ["worker", "tid", "tx_type", "actor_id", "status", "source", "problem"]
 INGEST_COLUMNS = ["run_id", "worker", "tid", "tx_type", "actor_id", "status", "source", "arrival_ts",
                   "feed_offset", "outcome"]
+MARKS_SCHEMA = ("run_id bigint, worker string, tid string, actor_id bigint, status string, source string, "
+                "arrival_ts timestamp, feed_offset bigint, outcome string, tx_type string")
 
 
 def _after_watermark(cond, event_col: str = "arrival_ts"):
@@ -68,7 +70,7 @@ def ingest_marks(feed: DataFrame, out_dir: str, delay: str = "10 minutes") -> di
 def read_ingested(spark: SparkSession, marks_dir: str) -> DataFrame:
     """Routed marks as written, one row per key (copies far apart in time would form
     separate windows; the earliest offset wins on read)."""
-    m = spark.read.parquet(marks_dir)
+    m = read_sink(spark, marks_dir, MARKS_SCHEMA)
     best = m.groupBy("run_id", "worker", "tid").agg(
         F.min(F.struct("feed_offset", "tx_type", "actor_id", "status", "source", "arrival_ts", "outcome")).alias("_b"))
     return best.select("run_id", "worker", "tid", "_b.tx_type", "_b.actor_id", "_b.status", "_b.source",
@@ -101,10 +103,7 @@ def poison_report(spark: SparkSession, counts_path: str, runs: DataFrame) -> Dat
     from shoptrace.operators.metrics import type_grid
     from shoptrace.schemas import POISON_TX_TYPES
 
-    try:
-        counts = spark.read.parquet(counts_path)
-    except Exception:
-        counts = spark.createDataFrame([], "run_id bigint, tx_type string, poison bigint")
+    counts = read_sink(spark, counts_path, "run_id bigint, tx_type string, poison bigint")
     out = type_grid(runs, POISON_TX_TYPES).join(counts, ["run_id", "tx_type"], "left")
     return out.select("run_id", "tx_type", F.coalesce("poison", F.lit(0)).cast("bigint").alias("poison"))
 
