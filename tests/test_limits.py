@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shoptrace.functions.fake import random_digits
@@ -27,7 +27,7 @@ def test_only_a_missing_sink_is_empty(spark, tmp_path):
     assert read_sink(spark, str(tmp_path / "none"), "n bigint").count() == 0
     (tmp_path / "broken").mkdir()
     (tmp_path / "broken" / "part-0.parquet").write_text("not parquet; corrupted on purpose for the test")
-    with pytest.raises(PySparkException, match="(?i)parquet"):
+    with pytest.raises(Py4JJavaError, match="(?i)parquet"):
         read_sink(spark, str(tmp_path / "broken"), "n bigint").collect()
 
 
