@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps and adaptive execution (runtime
-# re-planning, partition coalescing and skew-join splitting).
+# re-planning, partition coalescing and skew-join splitting). Whole texts travel to Python
+# in Arrow batches, so a batch holds fewer rows than Spark's default of 10,000.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 # Dimension tables at most this many rows are broadcast; larger ones take a shuffle join.
