@@ -207,7 +207,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def _links(rows: DataFrame, texts: DataFrame, draws: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Verified links among the members of each bucket. ``rows``: (id, at, bucket)."""
-    done, links, turn = None, None, 0
+    done, links, component, turn = None, None, None, 0
     rows = rows.withColumn("component", F.col("id"))
     while True:
         # the first lead is the least id, the same in all buckets of a group; later ones are drawn
@@ -225,7 +225,8 @@ def _links(rows: DataFrame, texts: DataFrame, draws: DataFrame, idf: np.ndarray,
         if checked.where("not same").isEmpty():
             return links
         turn += 1
-        component = connected_components(links)
+        if component is None or not new.isEmpty():
+            component = connected_components(links)
         # 4, 4, 8, 16, ... draws: dissimilar documents part quickly, and equal draws end it
         length = min(SAMPLES, BAND << (turn - 1))
         longer = F.xxhash64("at", F.slice(F.concat("draws", "draws"), F.col("at") + 1, length))
