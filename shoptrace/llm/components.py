@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from shoptrace.session import cut_lineage
 
 
+def settled_links(links: DataFrame) -> DataFrame:
+    """``links``, checkpointed and then read in at most one partition per core. Links are
+    small rows and later rounds add few; every further partition would cost a task and
+    files in each shuffle that follows."""
+    return cut_lineage(links).coalesce(links.sparkSession.sparkContext.defaultParallelism)
+
+
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node is either a centre or linked to one centre only."""
     ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
@@ -26,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     and a join on the node, so a node with many neighbours is split like any skewed
     join key.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .where("a != b").distinct())
+    edges = settled_links(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                          .where("a != b").distinct())
     while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -35,5 +42,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
-        edges = cut_lineage(small)
+        edges = settled_links(small)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

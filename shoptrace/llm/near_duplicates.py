@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrace.llm.components import connected_components
+from shoptrace.llm.components import connected_components, settled_links
 from shoptrace.llm.shingles import mix, shingle_hashes, word_hashes
 from shoptrace.session import cut_lineage
 
@@ -218,7 +218,7 @@ def _links(rows: DataFrame, texts: DataFrame, draws: DataFrame, idf: np.ndarray,
             F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
         if done is not None:
             pairs = pairs.join(done, ["a", "b"], "left_anti")
-        checked = cut_lineage(_verified(pairs, texts, idf, threshold))
+        checked = settled_links(_verified(pairs, texts, idf, threshold))
         done = checked.select("a", "b") if done is None else done.unionByName(checked.select("a", "b"))
         new = checked.where("same").select("a", "b")
         links = new if links is None else links.unionByName(new)
