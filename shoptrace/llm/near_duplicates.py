@@ -12,9 +12,11 @@ little and each copy's few changes much, and such groups would fall apart.
 3. Draws are joined into bands; equal bands put documents into one bucket. Each
    bucket's members are compared with one of them, never all with all.
 4. Pairs are verified on their whole texts. Buckets that still hold unconnected
-   documents go on with another lead and then with keys of twice as many draws, until
-   none is left.
-5. Verified links are joined into classes.
+   documents are compared with a second member.
+5. Documents left unconnected in a bucket after that, mostly because many share a long
+   passage, are matched exactly: two documents that reach the threshold must share one
+   of their rarest shingles (``close_pairs``).
+6. Verified links are joined into classes.
 """
 
 from __future__ import annotations
@@ -39,6 +41,11 @@ BAND = 4
 # Entries of the document frequency table; words that share one share their idf.
 WORD_SLOTS = 1 << 18
 _DRAWS = 1 << 14
+# Members of a bucket that all others are compared with.
+LEADS = 2
+# Entries of the shingle frequency table. Shingles that share one look more common than
+# they are, which costs time but loses no pair.
+SHINGLE_SLOTS = 1 << 20
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -172,6 +179,78 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: fl
     return full.select("a", "b", "left", "right").mapInArrow(compare, f"a {kind}, b {kind}, same boolean")
 
 
+def _shingle_slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - 20)).astype(np.int64)
+
+
+def _shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How many different shingles of all ``docs`` fall into each slot, counted once a text."""
+
+    def count(batches):
+        seen = np.zeros(SHINGLE_SLOTS, np.int64)
+        for batch in batches:
+            for _, texts in _texts(batch, "text"):
+                words, bounds = word_hashes(texts)
+                shingles, owner = shingle_hashes(words, bounds, SHINGLE_WORDS)
+                order = np.lexsort((shingles, owner))
+                shingles, owner = shingles[order], owner[order]
+                new = np.ones(len(owner), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1])
+                seen += np.bincount(_shingle_slots(shingles[new]), minlength=SHINGLE_SLOTS)
+        slot = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(seen[slot])], ["slot", "n"])
+
+    found = docs.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow()
+    n = np.zeros(SHINGLE_SLOTS, np.int32)
+    n[np.asarray(found["slot"])] = np.asarray(found["n"])
+    return n
+
+
+def close_pairs(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Pairs (a, b), a > b, of ``docs`` (id, text, component) from different components:
+    all that reach ``threshold`` and some that do not.
+
+    With every text's shingles in one order, rarest first, let ``rest`` be a text's weight
+    from a shingle onwards. Two texts have nothing in common before the first shingle they
+    share, so neither's ``rest`` there is less than their common weight. That weight is at
+    least threshold / (1 + threshold) of both sizes together, and threshold of each size.
+    Text shared by many comes last in the order and pairs only texts with little else.
+    """
+    counts = _shingle_counts(docs)
+    least = threshold * (1 - 1e-4)  # sums of weights are rounded
+
+    def rarest(batches):
+        for batch in batches:
+            for part, texts in _texts(batch, "text"):
+                owner, shingles, weight = _weighted(texts, idf)
+                n = counts[_shingle_slots(shingles)]
+                order = np.lexsort((shingles, n, owner))
+                owner, shingles, n = owner[order], shingles[order], n[order]
+                weight = weight[order].astype(np.float64)
+                size = np.bincount(owner, weight, len(texts))
+                upto = np.cumsum(weight) - weight
+                before = np.concatenate([[0], np.cumsum(size)])[owner]
+                rest = size[owner] - (upto - before)
+                # a shingle alone in its slot is in no other text
+                hit = np.flatnonzero((rest >= least * size[owner]) & (n > 1))
+                at = pa.array(owner[hit])
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"].take(at), part["component"].take(at), pa.array(shingles[hit].view(np.int64)),
+                     pa.array(rest[hit]), pa.array(size[owner[hit]])], ["id", "component", "shingle", "rest", "size"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    rows = docs.select("id", "component", "text").mapInArrow(
+        rarest, f"id {kind}, component {kind}, shingle bigint, rest double, size double")
+    rows = cut_lineage(rows)
+    mixed = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    rows = cut_lineage(rows.join(mixed.select("shingle"), "shingle"))
+    a, b = rows.alias("a"), rows.alias("b")
+    common = F.least("a.rest", "b.rest") >= least / (1 + least) * (F.col("a.size") + F.col("b.size"))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") > F.col("b.id"))
+                  & (F.col("a.component") != F.col("b.component")) & common).select("a.id", "b.id").toDF("a", "b").distinct()
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       threshold: float = THRESHOLD) -> DataFrame:
     """(key, class_id) of every row: documents connected by similarities of at least
@@ -188,9 +267,9 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     firsts = sketches.groupBy("digest").agg(F.min("id").alias("node"))
     members = sketches.join(firsts, "digest").select("id", "node", "draws")
     nodes = members.where("id = node").dropDuplicates(["id"]).where(F.exists("draws", lambda x: x != 0))
-    bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)), lambda j: F.struct(
-        (j * BAND).alias("at"), F.xxhash64(j, F.slice("draws", j * BAND + 1, BAND)).alias("bucket"))))
-    keyed = nodes.select("id", bands.alias("b")).select("id", "b.at", "b.bucket")
+    bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
+                                  lambda j: F.xxhash64(j, F.slice("draws", j * BAND + 1, BAND))))
+    keyed = nodes.select("id", bands.alias("bucket"))
     crowded = keyed.groupBy("bucket").count().where("count > 1").select("bucket")
     rows = cut_lineage(keyed.join(crowded, "bucket"))
     links = members.where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
@@ -198,19 +277,18 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         wanted = rows.select("id").distinct()
         texts = cut_lineage(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(
             wanted, "id", "left_semi").dropDuplicates(["id"]))
-        draws = nodes.select("id", "draws").join(wanted, "id", "left_semi")
-        links = links.unionByName(_links(rows, texts, draws, idf, threshold))
+        links = links.unionByName(_links(rows, texts, idf, threshold))
     found = connected_components(links)
     return members.select("id", "node").join(found, members["node"] == found["node"], "left").select(
         members["id"].alias(key), F.coalesce("component", members["node"]).alias("class_id"))
 
 
-def _links(rows: DataFrame, texts: DataFrame, draws: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """Verified links among the members of each bucket. ``rows``: (id, at, bucket)."""
-    done, links, component, turn = None, None, None, 0
+def _links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Verified links among the members of each bucket. ``rows``: (id, bucket)."""
+    done, links, component = None, None, None
     rows = rows.withColumn("component", F.col("id"))
-    while True:
-        # the first lead is the least id, the same in all buckets of a group; later ones are drawn
+    for turn in range(LEADS):
+        # the first lead is the least id, the same in all buckets of a group; the next is drawn
         order = F.struct("id", "component") if not turn else F.struct(F.xxhash64("id", "bucket"), "id", "component")
         lead = rows.groupBy("bucket").agg(F.min(order).alias("l")).select(
             "bucket", F.col("l.id").alias("b"), F.col("l.component").alias("lead_component"))
@@ -224,22 +302,19 @@ def _links(rows: DataFrame, texts: DataFrame, draws: DataFrame, idf: np.ndarray,
         links = new if links is None else links.unionByName(new)
         if checked.where("not same").isEmpty():
             return links
-        turn += 1
         if component is None or not new.isEmpty():
             component = connected_components(links)
-        # 4, 4, 8, 16, ... draws: dissimilar documents part quickly, and equal draws end it
-        length = min(SAMPLES, BAND << (turn - 1))
-        longer = F.xxhash64("at", F.slice(F.concat("draws", "draws"), F.col("at") + 1, length))
         # a lead has met all other members of its bucket and leaves it
         rows = rows.join(lead.select("bucket", F.col("b").alias("lead")), "bucket").where("id != lead")
         rows = rows.drop("component", "lead").join(component, F.col("id") == F.col("node"), "left").select(
-            "id", "at", "bucket", F.coalesce("component", "id").alias("component"))
-        if turn > 1:
-            rows = rows.join(draws, "id").select("id", "at", longer.alias("bucket"), "component")
+            "id", "bucket", F.coalesce("component", "id").alias("component"))
         mixed = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
         rows = cut_lineage(rows.join(mixed.select("bucket"), "bucket"))
         if rows.isEmpty():
             return links
+    left = texts.join(rows.select("id", "component").distinct(), "id")
+    pairs = close_pairs(left, idf, threshold).join(done, ["a", "b"], "left_anti")
+    return links.unionByName(settled_links(_verified(pairs, texts, idf, threshold)).where("same").select("a", "b"))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -62,6 +62,29 @@ def test_duplicate_classes_equal_all_pairs(spark):
     assert sorted(kept) == sorted(set(got.values()))
 
 
+def test_close_copies_are_found_among_many_that_share_a_passage(spark):
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(1000)]
+    texts = {}
+    for i in range(0, 240, 2):
+        own = [f"d{i}x{j}" for j in range(40)]
+        texts[i] = " ".join(passage + own)
+        if rng.random() < 0.5:
+            texts[i + 1] = " ".join(passage + own[:22] + [f"d{i}y{j}" for j in range(18)])
+    df = Counter(w for t in texts.values() for w in set(t.split()))
+    idf = {w: math.log1p(len(texts) / n) for w, n in df.items()}
+    shingles = {i: weights(t, idf) for i, t in texts.items()}
+
+    def similarity(a, b):
+        return sum((shingles[a] & shingles[b]).values()) / sum((shingles[a] | shingles[b]).values())
+
+    copies = [i for i in texts if i % 2]
+    assert all(0.8 < similarity(i, i - 1) < 0.9 for i in copies) and similarity(0, 2) < 0.75
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in texts}
+
+
 def test_no_duplicates_in_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, class_id string")
     assert near_duplicates.duplicate_classes(docs).count() == 0
