@@ -300,7 +300,8 @@ def _links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float)
         done = checked.select("a", "b") if done is None else done.unionByName(checked.select("a", "b"))
         new = checked.where("same").select("a", "b")
         links = new if links is None else links.unionByName(new)
-        if checked.where("not same").isEmpty():
+        # only the first leads have met all members of every bucket by now
+        if not turn and checked.where("not same").isEmpty():
             return links
         if component is None or not new.isEmpty():
             component = connected_components(links)

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrace.llm import chats, components, mixing, near_duplicates, packing, page_text, secret_scan
@@ -85,6 +86,19 @@ def test_close_copies_are_found_among_many_that_share_a_passage(spark):
     assert got == {i: i - i % 2 for i in texts}
 
 
+def test_members_that_no_lead_was_like_are_compared_too(spark):
+    words = {i: [f"{i}x{j}" for j in range(60)] for i in (1, 2, 3)}
+    words[4] = words[3][:59] + ["other"]
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in words.items()], "id bigint, text string")
+    # in this bucket document 2 is drawn as second lead, and has met 3 and 4 in others before
+    drawn = [F.xxhash64(F.lit(i).cast("bigint"), "id") for i in (2, 3, 4)]
+    bucket = spark.range(1000, 1100).where(F.least(*drawn) == drawn[0]).first()["id"]
+    rows = [(i, bucket) for i in words] + [(2, 1), (3, 1), (2, 2), (4, 2)]
+    links = near_duplicates._links(spark.createDataFrame(rows, "id bigint, bucket bigint"), texts,
+                                   np.ones(near_duplicates.WORD_SLOTS, np.float32), 0.8)
+    assert [tuple(r) for r in links.collect()] == [(4, 3)]
+
+
 def test_no_duplicates_in_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, class_id string")
     assert near_duplicates.duplicate_classes(docs).count() == 0
