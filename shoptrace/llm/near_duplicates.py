@@ -258,9 +258,12 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Equal texts are one document from the start and are compared once. Rows with equal
     keys count as one document. Texts without words equal only texts with the same
-    characters; a null text is alone in its class. Other columns are not read.
+    characters; a null text is alone in its class. So is every row with a null key, and
+    its class_id is null. Other columns are not read.
     """
     idf = word_idf(docs, text)
+    unnamed = docs.where(F.col(key).isNull()).select(key, F.col(key).alias("class_id"))
+    docs = docs.where(F.col(key).isNotNull())
     sketches = cut_lineage(_sketches(docs, key, text, idf))
     alone = F.coalesce("digest", F.concat(F.lit("null "), F.col("id").cast("string")))
     sketches = sketches.withColumn("digest", alone)
@@ -280,7 +283,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         links = links.unionByName(_links(rows, texts, idf, threshold))
     found = connected_components(links)
     return members.select("id", "node").join(found, members["node"] == found["node"], "left").select(
-        members["id"].alias(key), F.coalesce("component", members["node"]).alias("class_id"))
+        members["id"].alias(key), F.coalesce("component", members["node"]).alias("class_id")).unionByName(unnamed)
 
 
 def _links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
@@ -320,12 +323,12 @@ def _links(rows: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float)
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One document of each class, the one with the least key, columns unchanged. Of
-    repeated rows with that key one stays."""
+    repeated rows with that key one stays. Rows with a null key all stay."""
     kept = duplicate_classes(docs, key).where(F.col(key) == F.col("class_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key])
+    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
 
 
 def duplicate_documents(spark, sf_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and whether it stands for the class."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return duplicate_classes(docs).select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    return duplicate_classes(docs).select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))

@@ -99,6 +99,15 @@ def test_members_that_no_lead_was_like_are_compared_too(spark):
     assert [tuple(r) for r in links.collect()] == [(4, 3)]
 
 
+def test_rows_without_a_key_stay(spark):
+    rows = [(None, "some text"), (None, "some text"), (None, None), (1, "some text"), (2, "some text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [tuple(r) for r in near_duplicates.duplicate_classes(docs).collect()]
+    assert Counter(found) == Counter([(None, None)] * 3 + [(1, 1), (2, 1)])
+    kept = [tuple(r) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert Counter(kept) == Counter(rows[:4])
+
+
 def test_no_duplicates_in_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, class_id string")
     assert near_duplicates.duplicate_classes(docs).count() == 0
