@@ -2,12 +2,12 @@
 
 Pages of a host share menus, notices and footers, and pages with nearby urls share most
 of them. Every page is split into text lines, one per block of markup, and compared
-with the pages before and after it by url path. Lines of their longest common
-subsequence are page furniture and go.
+with the nearest different pages before and after it by url path. Lines of their longest
+common subsequence are page furniture and go.
 
-Markup settles what comparison cannot: lines in an ``article`` or ``main`` element stay
-although another page may quote them, and lines in navigation, forms, adverts, comments
-and the like go although only this page has them.
+Markup adds what comparison cannot see. Another page may quote a line of an ``article``
+or ``main`` element, so such a line goes only if two pages share it. Lines in navigation,
+forms, adverts, comments and the like go although only this page has them.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.llm.url_filter import split_url
 from shoptrace.operators.blocks import with_next
+from shoptrace.session import cut_lineage
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -38,9 +39,8 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|a
                     r"social|related|comments?|footer|header|widget)(?![a-z])", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE, OPEN = 1, 0
-# A page that shares more of its open lines than this is a copy of its neighbour; their
-# common lines are then no furniture.
-COPY_SHARE = 0.8
+# Articles that share more of their lines than this are versions of one text, which stays.
+VERSION_SHARE = 0.5
 
 
 def text_lines(page: str) -> list[tuple[int, str]]:
@@ -106,55 +106,71 @@ def common_subsequence(a: Sequence, b: Sequence) -> list[int]:
     return found[::-1]
 
 
-def shared_lines(lines: Sequence[int], open_: Sequence[int], neighbours: Sequence[Sequence[int] | None]) -> list[int]:
-    """Positions of the open lines that a neighbour shares in the same order."""
-    gone: set[int] = set()
-    for other in neighbours:
-        if other is not None and len(other) and open_:
-            hit = set(common_subsequence(lines, other)) & set(open_)
-            if len(hit) <= COPY_SHARE * len(open_):
-                gone |= hit
-    return sorted(gone)
+def shared_lines(lines: Sequence[int], marks: Sequence[int], before: Sequence[Sequence[int]],
+                 after: Sequence[Sequence[int]]) -> list[int]:
+    """Positions of the lines that are page furniture. ``before`` and ``after`` hold up to
+    two pages each, the nearest first.
+
+    Open lines go if the nearest page on either side shares them in the same order, lines
+    of an article if two pages do: one on each side or, at the end of a host, both on one."""
+    article = {i for i, m in enumerate(marks) if m == ARTICLE}
+    if not article:
+        return sorted({i for side in (before, after) for other in side[:1] for i in common_subsequence(lines, other)})
+    two = [before[0], after[0]] if before and after else [*before, *after]
+    if len(two) < 2:
+        return []
+    gone = article.intersection(*(common_subsequence(lines, other) for other in two))
+    return sorted(gone) if len(gone) <= VERSION_SHARE * len(article) else []
 
 
 def _split(pages: pd.Series) -> pd.Series:
     return pages.map(lambda p: [{"mark": m, "line": x} for m, x in text_lines(p or "")])
 
 
-def _shared(lines: pd.Series, marks: pd.Series, after: pd.Series, before: pd.Series,
-            same_after: pd.Series, same_before: pd.Series) -> pd.Series:
-    return pd.Series([
-        shared_lines(list(own), [i for i, m in enumerate(kind) if m == OPEN], [a if sa else None, b if sb else None])
-        if (OPEN in kind) else []
-        for own, kind, a, b, sa, sb in zip(lines, marks, after, before, same_after, same_before)])
+def _shared(lines: pd.Series, marks: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+    return pd.Series([shared_lines(list(own), list(kind), [list(x) for x in b], [list(x) for x in a])
+                      for own, kind, b, a in zip(lines, marks, before, after)], dtype=object)
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """(key, url, text) of every page: its main blocks in order, joined by line breaks.
 
     A null or empty page has an empty text. Pages without a host are compared among
-    themselves; a page that is alone on its host keeps all open lines. Where an article
-    is marked up, open lines outside it are dropped. Repeated rows stay.
+    themselves; a page that is alone on its host keeps all open lines. Pages of a host with
+    equal lines are compared as one. Where an article is marked up, open lines outside it
+    are dropped. Repeated rows stay.
     """
     split_page = F.pandas_udf(_split, "array<struct<mark:int,line:string>>")
     find_shared = F.pandas_udf(_shared, "array<int>")
     host, path = split_url(F.col(url))
-    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(page).alias("page"), host.alias("host"),
-                        F.concat_ws("\x01", host, path, F.col(key).cast("string")).alias("address"))
-
-    def prepare(d: DataFrame) -> DataFrame:
-        split = d.withColumn("lines", split_page("page")).drop("page")
-        return split.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x["line"])))
-
-    near = with_next(rows, ["address", "id"], ["host", "hashes"], previous="last_", prepare=prepare)
-    gone = find_shared("hashes", F.transform("lines", lambda x: x["mark"]), "next_hashes", "last_hashes",
-                   F.coalesce(F.col("host") == F.col("next_host"), F.lit(False)),
-                   F.coalesce(F.col("host") == F.col("last_host"), F.lit(False)))
-    near = near.select("id", "url", "lines", gone.alias("gone"))
+    rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(host, F.lit("")).alias("host"),
+                        F.concat_ws("\x01", host, path, F.col(key).cast("string")).alias("address"),
+                        split_page(page).alias("lines"))
+    rows = rows.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x["mark"], x["line"])))
+    rows = rows.withColumn("digest", F.xxhash64("host", "hashes"))
+    # a line counts as the same in an article and outside it
+    plain = F.transform("lines", lambda x: F.xxhash64(x["line"]))
+    different = cut_lineage(rows.where(F.size("lines") > 0).select(
+        "digest", "host", "address", plain.alias("hashes"), F.transform("lines", lambda x: x["mark"]).alias("marks"))
+        .groupBy("digest").agg(*[F.min_by(c, "address").alias(c) for c in ("host", "hashes", "marks")],
+                               F.min("address").alias("address")))
+    near = cut_lineage(with_next(different, ["address", "digest"], ["host", "hashes"], "next_", "last_"))
+    near = with_next(near, ["address", "digest"], ["next_host", "next_hashes", "last_host", "last_hashes"],
+                     "second_", "second_last_")
+
+    def of_host(*names: tuple[str, str]) -> Column:
+        pairs = F.array(*[F.struct(F.col(h).alias("host"), F.col(x).alias("hashes")) for h, x in names])
+        return F.transform(F.filter(pairs, lambda p: p["host"] == F.col("host")), lambda p: p["hashes"])
+
+    gone = near.select("digest", find_shared(
+        "hashes", "marks", of_host(("last_host", "last_hashes"), ("second_last_last_host", "second_last_last_hashes")),
+        of_host(("next_host", "next_hashes"), ("second_next_host", "second_next_hashes"))).alias("gone"))
     marked = F.exists("lines", lambda x: x["mark"] == ARTICLE)
-    kept = F.filter("lines", lambda x, i: (x["mark"] == ARTICLE) | (~marked & ~F.array_contains("gone", i)))
-    return near.select(F.col("id").alias(key), F.col("url").alias(url),
-                       F.array_join(F.transform(kept, lambda x: x["line"]), "\n").alias("text"))
+    kept = F.filter("lines", lambda x, i: ((x["mark"] == ARTICLE) | ~marked)
+                    & ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
+    return rows.select("id", "url", "lines", "digest").join(gone, "digest", "left").select(
+        F.col("id").alias(key), F.col("url").alias(url),
+        F.array_join(F.transform(kept, lambda x: x["line"]), "\n").alias("text"))
 
 
 def page_texts(spark, sf_dir: str) -> DataFrame:

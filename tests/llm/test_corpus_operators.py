@@ -248,3 +248,23 @@ def test_shared_lines_go_and_articles_stay(spark):
     assert {r["page_id"]: r["text"] for r in got} == {
         1: "First & only text", 2: "Second\ntext", 3: "Title\nBody", 4: "", 5: "", 6: "Alone here"}
     assert page_text.main_text(pages.where("false")).count() == 0
+
+
+def test_notices_inside_articles_go_and_quoted_passages_stay(spark):
+    def page(i: int) -> str:
+        quote = "<p>Quoted</p>" if i in (2, 3) else ""
+        return f"<main><p>Our notice</p><h1>Title {i}</h1>{quote}<p>Body {i}</p></main>"
+
+    pages = spark.createDataFrame([(i, f"http://a.net/{i}", page(i)) for i in range(1, 6)],
+                                  "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    assert got == {i: f"Title {i}\n" + "Quoted\n" * (i in (2, 3)) + f"Body {i}" for i in range(1, 6)}
+
+
+def test_menus_go_from_short_pages_and_from_copies(spark):
+    menu = "".join(f"<p>Menu {i}</p>" for i in range(9))
+    bodies = ["one", "two", "two", "two", "two", "three"]
+    pages = spark.createDataFrame([(i, f"http://a.net/{i}", f"{menu}<p>{b}</p>") for i, b in enumerate(bodies)],
+                                  "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    assert got == dict(enumerate(bodies))
