@@ -37,6 +37,10 @@ _FURNITURE = frozenset("nav header footer aside form button select dialog menu".
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|sidebar|menu|nav|"""
                     r"navigation|breadcrumbs?|cookies?|consent|notice|popup|promo|sponsored|newsletter|subscribe|share|"
                     r"social|related|comments?|footer|header|widget)(?![a-z])", re.I)
+# Readers' comments and teasers of other pages, whose entries are often articles themselves.
+_APART = re.compile(r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:(?!has|with|no|show|hide)[a-z]+[-_])?"""
+                    r"""(?:comments?|related|teasers?)(?:[-_](?:area|section|list|thread|posts?|articles?|items?|cards?|"""
+                    r"""entry|body|content|wrapper|[0-9]+))*(?=["'\s]|\Z)""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE, OPEN = 1, 0
 # Articles that share more of their lines than this are versions of one text, which stays.
@@ -48,6 +52,7 @@ def text_lines(page: str) -> list[tuple[int, str]]:
     references are decoded and white space is reduced to single spaces."""
     lines, parts, at = [], [], 0
     skipped = depth = articles = 0  # skipped: the furniture element that is open
+    apart = False  # whether articles in it are furniture too
 
     def end_block() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
@@ -63,24 +68,28 @@ def text_lines(page: str) -> list[tuple[int, str]]:
             continue
         name, closing = m[3].lower(), bool(m[2])
         main = name in ("article", "main")
+        other = name == "article" and not closing and bool(_APART.search(m[4]))
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
-            if depth and not (main and not closing and not articles):
+            if not depth:
+                skipped = 0
                 continue
-            skipped = 0
-            if not main:
+            if not main or closing or articles or other or (apart and name == "article"):
                 continue
+            skipped = 0
         if name in _INLINE and not (name in ("span", "a", "label") and _NAMED.search(m[4])):
             if name == "br":
                 parts.append(" ")
             continue
         end_block()
-        if main:
+        if other:
+            skipped, depth, apart = name, 1, True
+        elif main:
             articles = max(0, articles + (-1 if closing else 1))
         elif not closing and name not in _VOID and name not in ("html", "body") and (
                 name in _FURNITURE and not (name == "header" and articles) or _NAMED.search(m[4])):
-            skipped, depth = name, 1
+            skipped, depth, apart = name, 1, name == "aside" or bool(_APART.search(m[4]))
     if not skipped:
         parts.append(page[at:])
         end_block()
@@ -140,7 +149,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     equal lines are compared as one. Where an article is marked up, open lines outside it
     are dropped. Repeated rows stay.
     """
-    split_page = F.pandas_udf(_split, "array<struct<mark:int,line:string>>")
+    # Spark would repeat a deterministic function for every column made of its result
+    split_page = F.pandas_udf(_split, "array<struct<mark:int,line:string>>").asNondeterministic()
     find_shared = F.pandas_udf(_shared, "array<int>")
     host, path = split_url(F.col(url))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(host, F.lit("")).alias("host"),

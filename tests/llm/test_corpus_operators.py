@@ -268,3 +268,13 @@ def test_menus_go_from_short_pages_and_from_copies(spark):
                                   "page_id bigint, url string, html string")
     got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
     assert got == dict(enumerate(bodies))
+
+
+@pytest.mark.parametrize("page", [
+    "<div>Body</div><section class='comments'><article>Nice</article></section>",
+    "<article>Body</article><section class='post-comments'><article>Nice</article></section>",
+    "<article>Body<article class='comment'>Nice<article>Yes</article></article></article>",
+    "<div>Body</div><aside><article>Read on</article></aside><article class='teaser-card'>More</article>",
+    "<div class='with-sidebar has-comments'><article class='post comments-open'>Body</article></div>"])
+def test_comments_and_teasers_are_no_main_text(page):
+    assert [line for _, line in page_text.text_lines(page)] == ["Body"]
