@@ -136,6 +136,25 @@ def test_redaction_covers_every_span_and_leaves_the_rest(spark):
     assert personal_data.redact(docs.where("false")).columns == docs.columns
 
 
+def test_model_finds_held_out_numbers_without_country_code(spark):
+    # phone numbers and ids are made up for the test
+    rng = random.Random(9)
+
+    def digits(n: int) -> str:
+        return "".join(rng.choices("0123456789", k=n))
+
+    def text(i: int) -> str:
+        a, b, c = digits(3), digits(3), digits(4)
+        return "some words " + [f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"id{digits(12)}", digits(14)][i % 5] + " end"
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(2000)], "doc_id int, text string")
+    model = personal_data.fit_span_model(docs.where("doc_id < 1000"))
+    held = personal_data.find_personal_data(docs.where("doc_id >= 1000"), model)
+    found = {r["k"]: r["n"] for r in held.groupBy((F.col("doc_id") % 5).alias("k")).agg(
+        F.count_if(F.size("likely") > 0).alias("n")).collect()}
+    assert found[1] >= 190 and found[2] >= 190 and found[3] + found[4] <= 8
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
