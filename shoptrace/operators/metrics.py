@@ -76,9 +76,14 @@ def epoch_grid(runs: DataFrame) -> DataFrame:
 
 def epoch_latency(lat: DataFrame, runs: DataFrame) -> DataFrame:
     """Count and mean latency per run, epoch and type by completion time, zero-filled."""
-    agg = with_epochs(lat, runs).groupBy("run_id", "epoch", "tx_type").agg(
+    return epoch_means(with_epochs(lat, runs).groupBy("run_id", "epoch", "tx_type").agg(
         F.count(F.lit(1)).alias("n"), F.sum("latency_us").alias("total_us")
-    )
+    ), runs)
+
+
+def epoch_means(agg: DataFrame, runs: DataFrame) -> DataFrame:
+    """Mean latency from the count ``n`` and the sum ``total_us`` of each run, epoch and
+    type; those without latencies are added with zeros."""
     grid = epoch_grid(runs).select("run_id", "epoch").withColumn(
         "tx_type", F.explode(F.array(*[F.lit(t) for t in TX_TYPES]))
     )

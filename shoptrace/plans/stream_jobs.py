@@ -5,9 +5,7 @@ final result as a batch DataFrame read from the job's sink."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrace.operators import metrics
 from shoptrace.streaming import latency, marks, state
 from shoptrace.streaming.common import stream_table
 
@@ -30,9 +28,7 @@ def stream_epoch_latency(spark: SparkSession, submitted_dir: str, replies_dir: s
                          max_files_per_trigger: int | None = None) -> DataFrame:
     sub = stream_table(spark, submitted_dir, "tx_submitted", max_files_per_trigger)
     rep = stream_table(spark, replies_dir, "tx_replies", max_files_per_trigger)
-    path = latency.stream_matches(sub, rep, out_dir, max_latency_s, 0.0, delay)
-    lat = latency.matched_latencies(spark, path, runs, max_latency_s)
-    return metrics.epoch_latency(lat, runs)
+    return latency.read_epochs(spark, latency.write_epochs(sub, rep, runs, out_dir, max_latency_s, delay), runs)
 
 
 def stream_timeouts(spark: SparkSession, submitted_dir: str, replies_dir: str, out_dir: str,
@@ -40,8 +36,7 @@ def stream_timeouts(spark: SparkSession, submitted_dir: str, replies_dir: str, o
                     max_files_per_trigger: int | None = None) -> DataFrame:
     sub = stream_table(spark, submitted_dir, "tx_submitted", max_files_per_trigger)
     rep = stream_table(spark, replies_dir, "tx_replies", max_files_per_trigger)
-    path = latency.stream_matches(sub, rep, out_dir, grace_s, grace_s, delay)
-    return latency.timeouts(spark, path)
+    return latency.read_timeouts(spark, latency.write_timeouts(sub, rep, out_dir, grace_s, delay))
 
 
 def stream_product_state(spark: SparkSession, history_dir: str, out_dir: str,
@@ -53,5 +48,4 @@ def stream_product_state(spark: SparkSession, history_dir: str, out_dir: str,
 def stream_carts(spark: SparkSession, events_dir: str, out_dir: str, lateness: str = "1 minute",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     ev = stream_table(spark, events_dir, "cart_events", max_files_per_trigger)
-    path = state.stream_carts(ev, out_dir, lateness)
-    return spark.read.parquet(path).where(F.col("run_id") >= 0)
+    return state.read_carts(spark, state.stream_carts(ev, out_dir, lateness))

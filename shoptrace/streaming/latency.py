@@ -1,89 +1,96 @@
-"""Streaming match of submissions to replies: per-epoch latency and timeouts.
-
-Both logs are unioned into one stream keyed by (run_id, worker, tid) and
-aggregated per key over session windows whose gap is the horizon (max latency, or
-the grace period): a session holds a key's submissions and the replies that follow
-within the horizon. The aggregate runs in the JVM state store and each session is
-emitted once, after the watermark closes it, to a Parquet file sink that commits
-each micro-batch exactly once. Reading regroups the few sessions of a key, so the
-earliest submission and the earliest reply are exact even when copies of a key fall
-into different sessions.
+"""Matches submissions to replies as both logs stream in: timeouts and epoch latencies.
+
+Both logs are one stream. A session window per (run_id, worker, tid) gathers a
+transaction's rows: its submissions, its replies and redelivered copies, until no further
+row came for the longer of the horizon (the grace period, or the largest latency) and the
+time that rows may arrive late. The watermark then closes the session, once. What follows
+runs in the same stream, in the JVM:
+
+* a session whose earliest submission got no reply in time is written as a timeout;
+* a session's latency is added to its epoch. Epochs are counted per hour of event time,
+  since the watermark must be able to close counts; reading adds these parts up.
+
+File sinks commit each micro-batch once, so a restart repeats nothing. Copies of a row that
+arrive later than ``delay`` are dropped or count as a transaction of their own.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrace.functions.timecols import micros
+from shoptrace.operators import metrics
+from shoptrace.operators.logs import completed_by
 from shoptrace.streaming.common import read_sink, run_available, start_available
 
-MATCH_SCHEMA = ("run_id bigint, worker string, tid string, tx_type string, submit_us bigint, "
-                "first_reply_us bigint, answered_in_grace boolean")
+TIMEOUTS_SCHEMA = "run_id bigint, worker string, tid string, tx_type string, submitted_ts timestamp"
+EPOCHS_SCHEMA = "run_id bigint, epoch int, tx_type string, n bigint, total_us bigint"
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def seconds(duration: str) -> float:
+    """Length of a duration like ``2 minutes``."""
+    number, unit = re.fullmatch(r"\s*([0-9.]+)\s*([a-z]+?)s?\s*", duration).groups()
+    return float(number) * _SECONDS[unit]
 
 
 def log_events(submitted: DataFrame, replies: DataFrame, delay: str) -> DataFrame:
-    """One stream of log rows: kind 0 for submissions, 1 for replies."""
-    s = submitted.withWatermark("ts", delay).select(
-        "run_id", "worker", "tid", F.lit(0).alias("kind"), "tx_type", micros(F.col("ts")).alias("ts_us"), "ts")
-    r = replies.withWatermark("ts", delay).select(
-        "run_id", "worker", "tid", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("tx_type"),
-        micros(F.col("ts")).alias("ts_us"), "ts")
-    return s.unionByName(r)
-
-
-def match_sessions(events: DataFrame, horizon_us: int, grace_us: int) -> DataFrame:
-    """Per key and session: earliest submission (and type), earliest reply, and whether
-    a reply of the session fell in [submit, submit + grace]."""
-    gap = f"{horizon_us + 1} microseconds"
-    is_sub = F.col("kind") == 0
-    agg = events.groupBy("run_id", "worker", "tid", F.session_window("ts", gap).alias("_w")).agg(
-        F.min(F.when(is_sub, F.struct("ts_us", "tx_type"))).alias("_s"),
-        F.min(F.when(~is_sub, F.col("ts_us"))).alias("first_reply_us"),
-        F.collect_list(F.when(~is_sub, F.col("ts_us"))).alias("_r"),
-    )
-    s = F.col("_s.ts_us")
-    answered = F.exists("_r", lambda r: (r >= s) & (r <= s + F.lit(grace_us)))
-    return agg.select("run_id", "worker", "tid", F.col("_s.tx_type").alias("tx_type"), s.alias("submit_us"),
-                      "first_reply_us", F.when(s.isNotNull(), answered).alias("answered_in_grace"))
-
-
-def stream_matches(submitted: DataFrame, replies: DataFrame, out_dir: str, horizon_s: float,
-                   grace_s: float, delay: str = "2 minutes") -> str:
-    """Run the session matcher over everything available and write it to Parquet."""
-    ev = log_events(submitted, replies, delay)
-    m = match_sessions(ev, int(horizon_s * 1e6), int(grace_s * 1e6))
-    q = start_available(m.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", f"{out_dir}/_ck/match"), f"{out_dir}/matches")
-    run_available(q)
-    return f"{out_dir}/matches"
-
-
-def per_key(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions regrouped per key: the earliest submission (with its session's grace
-    check) and the earliest reply over all sessions."""
-    m = read_sink(spark, path, MATCH_SCHEMA)
-    g = m.groupBy("run_id", "worker", "tid").agg(
-        F.min(F.when(F.col("submit_us").isNotNull(), F.struct("submit_us", "tx_type", "answered_in_grace"))).alias("_s"),
-        F.min("first_reply_us").alias("first_reply_us"),
-    )
-    return g.where(F.col("_s").isNotNull()).select(
-        "run_id", "worker", "tid", "_s.tx_type", "_s.submit_us", "first_reply_us", "_s.answered_in_grace")
-
-
-def matched_latencies(spark: SparkSession, matches_path: str, runs: DataFrame, max_latency_s: float) -> DataFrame:
-    """Latencies from streamed matches: reply within the run's cutoff and 0..max_latency."""
-    from shoptrace.operators.logs import with_run_window
-
-    m = per_key(spark, matches_path).where(F.col("first_reply_us").isNotNull())
-    m = m.withColumn("end_ts", F.timestamp_micros("first_reply_us")).withColumn(
-        "latency_us", F.col("first_reply_us") - F.col("submit_us"))
-    m = with_run_window(m, runs).where(F.col("end_ts") <= F.col("finish_ts")).drop("start_ts", "finish_ts")
-    m = m.where((F.col("latency_us") >= 0) & (F.col("latency_us") <= int(max_latency_s * 1e6)))
-    return m.withColumn("latency_ms", F.col("latency_us") / F.lit(1000.0))
-
-
-def timeouts(spark: SparkSession, matches_path: str) -> DataFrame:
-    """Submissions with no reply inside [submit, submit + grace]."""
-    m = per_key(spark, matches_path).where(~F.col("answered_in_grace"))
-    return m.select("run_id", "worker", "tid", "tx_type", F.timestamp_micros("submit_us").alias("submitted_ts"))
+    """One stream of both logs; replies have no ``tx_type``."""
+    return submitted.withWatermark("ts", delay).select("run_id", "worker", "tid", "tx_type", "ts").unionByName(
+        replies.withWatermark("ts", delay).select("run_id", "worker", "tid", F.lit(None).cast("string").alias("tx_type"),
+                                                  "ts"))
+
+
+def transactions(submitted: DataFrame, replies: DataFrame, horizon_s: float, delay: str) -> DataFrame:
+    """One row per submitted transaction: type, earliest submission, all replies in
+    ascending order, and the event time at which it was closed."""
+    gap = f"{int(max(horizon_s, seconds(delay)) * 1e6) + 1} microseconds"
+    sent = F.col("tx_type").isNotNull()
+    both = log_events(submitted, replies, delay).groupBy("run_id", "worker", "tid", F.session_window("ts", gap).alias("w"))
+    return both.agg(
+        F.min(F.when(sent, F.struct("ts", "tx_type"))).alias("first"),
+        F.array_sort(F.collect_set(F.when(~sent, F.col("ts")))).alias("replies"),
+    ).where("first is not null").select(
+        "run_id", "worker", "tid", "first.tx_type", F.col("first.ts").alias("submitted_ts"), "replies",
+        F.window_time("w").alias("closed_ts"))
+
+
+def _write(out: DataFrame, out_dir: str, name: str) -> str:
+    run_available(start_available(out.writeStream.format("parquet").outputMode("append").option(
+        "checkpointLocation", f"{out_dir}/_ck/{name}"), f"{out_dir}/{name}"))
+    return f"{out_dir}/{name}"
+
+
+def write_timeouts(submitted: DataFrame, replies: DataFrame, out_dir: str, grace_s: float, delay: str) -> str:
+    """Writes every transaction without a reply from its submission to ``grace_s`` after
+    it, both ends included, to a folder that holds nothing else."""
+    t = transactions(submitted, replies, grace_s, delay)
+    waited = lambda r: micros(r) - micros(F.col("submitted_ts"))
+    late = ~F.exists("replies", lambda r: waited(r).between(0, int(grace_s * 1e6)))
+    return _write(t.where(late).select("run_id", "worker", "tid", "tx_type", "submitted_ts"), out_dir, "timeouts")
+
+
+def read_timeouts(spark: SparkSession, path: str) -> DataFrame:
+    return read_sink(spark, path, TIMEOUTS_SCHEMA)
+
+
+def write_epochs(submitted: DataFrame, replies: DataFrame, runs: DataFrame, out_dir: str, max_latency_s: float,
+                 delay: str) -> str:
+    """Keeps count and summed latency per run, epoch and type, of transactions whose
+    earliest reply came by the run's finish and within ``max_latency_s``."""
+    t = transactions(submitted, replies, max_latency_s, delay).withColumn("end_ts", F.get("replies", F.lit(0)))
+    t = completed_by(t, runs, "end_ts").withColumn("latency_us", micros(F.col("end_ts")) - micros(F.col("submitted_ts")))
+    t = metrics.with_epochs(t.where(F.col("latency_us").between(0, int(max_latency_s * 1e6))), runs)
+    counts = t.groupBy("run_id", "epoch", "tx_type", F.window("closed_ts", "1 hour")).agg(
+        F.count("*").alias("n"), F.sum("latency_us").alias("total_us")).drop("window")
+    return _write(counts, out_dir, "epochs")
+
+
+def read_epochs(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:
+    """Count and mean latency per run, epoch and type, zero-filled."""
+    parts = read_sink(spark, path, EPOCHS_SCHEMA)
+    return metrics.epoch_means(parts.groupBy("run_id", "epoch", "tx_type").agg(
+        F.sum("n").alias("n"), F.sum("total_us").alias("total_us")), runs)

@@ -1,114 +1,156 @@
 """Keyed state over streams: each product's current state, and open carts that are
-emitted when a checkout or seal closes them."""
+emitted when a checkout or seal closes them.
+
+Both keep one small state per key as sorted arrays, and handle all of a key's new rows of
+a micro-batch together, with numpy.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrace.functions.timecols import micros
-from shoptrace.streaming.common import run_available, start_available
+from shoptrace.streaming.common import read_sink, run_available, start_available
 
 PRODUCT = ["run_id", "seller_id", "product_id"]
+PRODUCT_OUT = ("run_id bigint, seller_id bigint, product_id bigint, version string, price_cents bigint, "
+               "last_seq bigint, updates bigint")
+# Sequence numbers seen, as ranges [first, last], and the latest row of every product.
+PRODUCT_STATE = ("first array<bigint>, last array<bigint>, product_id array<bigint>, version array<string>, "
+                 "price_cents array<bigint>, last_seq array<bigint>, updates array<bigint>")
+
+
+def add_to_ranges(first: np.ndarray, last: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Adds distinct numbers outside the disjoint ascending ranges [first, last]; ranges that
+    then touch become one."""
+    first = np.sort(np.concatenate([first, new]))
+    last = np.sort(np.concatenate([last, new]))
+    gap = first[1:] > last[:-1] + 1
+    return first[np.concatenate([[True], gap])], last[np.concatenate([gap, [True]])]
+
+
+def _product_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    kept = state.get if state.exists else [[] for _ in range(7)]
+    first, last = (np.array(v, np.int64) for v in kept[:2])
+    products = {p: (s, v, c, n) for p, v, c, s, n in zip(*kept[2:])}
+    changed = set()
+    for rows in batches:
+        rows = rows.drop_duplicates("seq")
+        seq = rows["seq"].to_numpy(np.int64)
+        place = np.searchsorted(first, seq, "right") - 1
+        seen = (place >= 0) & (seq <= last[place]) if len(first) else np.zeros(len(seq), bool)
+        rows = rows[~seen]
+        if not len(rows):
+            continue
+        first, last = add_to_ranges(first, last, seq[~seen])
+        counts = rows["product_id"].value_counts()
+        for r in rows.sort_values("seq").drop_duplicates("product_id", keep="last").itertuples():
+            old = products.get(r.product_id, (-1, None, None, 0))
+            latest = (r.seq, r.version, r.price_cents) if r.seq > old[0] else old[:3]
+            products[r.product_id] = (*latest, old[3] + int(counts[r.product_id]))
+            changed.add(r.product_id)
+    state.update((first.tolist(), last.tolist(), *[list(map(int, products))], [p[1] for p in products.values()],
+                  [int(p[2]) for p in products.values()], [int(p[0]) for p in products.values()],
+                  [int(p[3]) for p in products.values()]))
+    if changed:
+        yield pd.DataFrame([(*key, p, v, c, s, n) for p in changed for s, v, c, n in [products[p]]],
+                           columns=[*PRODUCT, "version", "price_cents", "last_seq", "updates"])
 
 
 def stream_product_state(history: DataFrame, out_dir: str) -> str:
     """Current state per product from a stream of history rows (any arrival order).
 
-    A JVM-side streaming aggregate keeps, per product, the row with the largest
-    seq and the set of seqs seen (copies count once). Each micro-batch appends the
-    changed products to an upsert log tagged with the batch id; batches are
-    written idempotently, so a replay after a restart changes nothing.
+    ``seq`` numbers the updates of a seller without gaps, so the numbers seen merge into few
+    ranges and repeated rows count once however late they come. The state of a seller is
+    these ranges and one row per product, whatever the number of updates. Each micro-batch
+    writes the changed products to a folder of its own; a replay after a restart writes the
+    same folder again.
     """
-    agg = history.groupBy(*PRODUCT).agg(
-        F.max(F.struct("seq", "version", "price_cents")).alias("_l"), F.collect_set("seq").alias("_seqs"))
-    cur = agg.select(*PRODUCT, F.col("_l.version").alias("version"), F.col("_l.price_cents").alias("price_cents"),
-                     F.col("_l.seq").alias("last_seq"), F.size("_seqs").cast("bigint").alias("updates"))
+    rows = history.select(*PRODUCT, "seq", "version", "price_cents")
+    cur = rows.groupBy("run_id", "seller_id").applyInPandasWithState(
+        _product_step, PRODUCT_OUT, PRODUCT_STATE, "update", GroupStateTimeout.NoTimeout)
     path = f"{out_dir}/product_state"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    q = start_available(cur.writeStream.outputMode("update").foreachBatch(upsert)
-                        .option("checkpointLocation", f"{out_dir}/_ck/product_state"))
-    run_available(q)
+    run_available(start_available(cur.writeStream.outputMode("update").foreachBatch(upsert)
+                                  .option("checkpointLocation", f"{out_dir}/_ck/product_state")))
     return path
 
 
 def read_product_state(spark: SparkSession, path: str) -> DataFrame:
-    """The upsert log compacted: latest written row per product."""
-    log = spark.read.option("basePath", path).parquet(path)
+    """The latest written row of every product."""
+    log = read_sink(spark, path, PRODUCT_OUT + ", batch bigint")
     best = log.groupBy(*PRODUCT).agg(
-        F.max(F.struct("batch_id", "version", "price_cents", "last_seq", "updates")).alias("_b"))
-    return best.select(*PRODUCT, "_b.version", "_b.price_cents", "_b.last_seq", "_b.updates")
+        F.max(F.struct("batch", "version", "price_cents", "last_seq", "updates")).alias("b"))
+    return best.select(*PRODUCT, "b.version", "b.price_cents", "b.last_seq", "b.updates")
 
 
 CART_OUT = ("run_id bigint, customer_id bigint, cart_no int, first_seq bigint, last_seq bigint, status string, "
             "adds bigint, quantity bigint")
-CART_STATE = ("seqs array<bigint>, ts array<bigint>, actions array<string>, qty array<bigint>, "
+# Events of the open cart in seq order. ``action`` is 0 for add, 1 for checkout, 2 for seal and 3 for others.
+CART_STATE = ("seq array<bigint>, ts array<bigint>, action array<bigint>, quantity array<bigint>, "
               "closed_upto bigint, cart_no int")
+_EVENT = ["seq", "ts_us", "code", "quantity"]
 
 
 def _cart_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        seqs, tss, acts, qtys, closed_upto, cart_no = state.get
-        pending = {int(s): (int(t), a, q) for s, t, a, q in zip(seqs, tss, acts, qtys)}
-    else:
-        pending, closed_upto, cart_no = {}, 0, 0
+    *kept, closed_upto, cart_no = state.get if state.exists else ([], [], [], [], 0, 0)
+    parts = [np.array(kept, np.int64)]
     if not state.hasTimedOut:
-        for pdf in batches:
-            for s, t, a, q in zip(pdf["seq"], pdf["ts_us"], pdf["action"], pdf["quantity"]):
-                s = int(s)
-                if s > closed_upto and s not in pending:
-                    pending[s] = (int(t), a, None if pd.isna(q) else int(q))
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    rows = []
-    for s in sorted(pending):
-        t, a, _ = pending[s]
-        if a not in ("checkout", "seal"):
-            continue
-        if t > wm_us:
-            break
-        piece = [x for x in sorted(pending) if closed_upto < x <= s]
-        cart_no += 1
-        adds = [pending[x] for x in piece if pending[x][1] == "add"]
-        rows.append((key[0], key[1], cart_no, piece[0], s, "checkout" if a == "checkout" else "sealed",
-                     len(adds), sum(q for _, _, q in adds if q is not None)))
-        for x in piece:
-            del pending[x]
-        closed_upto = s
-    if rows:
-        yield pd.DataFrame(rows, columns=["run_id", "customer_id", "cart_no", "first_seq", "last_seq", "status",
-                                          "adds", "quantity"])
-    if pending:
-        order = sorted(pending)
-        state.update(([int(x) for x in order], [pending[x][0] for x in order], [pending[x][1] for x in order],
-                      [pending[x][2] for x in order], closed_upto, cart_no))
-        closes = [pending[x][0] for x in order if pending[x][1] in ("checkout", "seal")]
-        if closes:
-            state.setTimeoutTimestamp(max(min(closes) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.update(([], [], [], [], closed_upto, cart_no))
+        parts += [rows[_EVENT].to_numpy(np.int64).T for rows in batches]
+    events = np.concatenate(parts, axis=1)
+    # np.unique sorts by seq and keeps the first of equal ones
+    events = events[:, np.unique(events[0], return_index=True)[1]]
+    events = events[:, events[0] > closed_upto]
+    seq, ts, action, quantity = events
+    watermark = state.getCurrentWatermarkMs()
+    closing = np.flatnonzero((action == 1) | (action == 2))
+    open_from = np.flatnonzero(ts[closing] > watermark * 1000)
+    final = closing[:open_from[0]] if len(open_from) else closing
+    if len(final):
+        start, end = np.concatenate([[0], final[:-1] + 1]), final[-1] + 1
+        added = action[:end] == 0
+        yield pd.DataFrame({
+            "run_id": key[0], "customer_id": key[1], "cart_no": np.arange(cart_no + 1, cart_no + 1 + len(final), dtype=np.int32),
+            "first_seq": seq[start], "last_seq": seq[final],
+            "status": np.where(action[final] == 1, "checkout", "sealed"),
+            "adds": np.add.reduceat(added.astype(np.int64), start),
+            "quantity": np.add.reduceat(np.where(added, quantity[:end], 0), start)})
+        cart_no, closed_upto = cart_no + len(final), int(seq[final[-1]])
+        events = events[:, end:]
+    state.update((*[v.tolist() for v in events], closed_upto, cart_no))
+    if len(closing) > len(final):
+        # the next cart is final once the watermark passes its closing event
+        state.setTimeoutTimestamp(int(max(ts[closing[len(final)]] // 1000, watermark)) + 1)
 
 
 def stream_carts(events: DataFrame, out_dir: str, lateness: str = "1 minute") -> str:
     """Hold each customer's open cart and emit it once a checkout or seal closes it.
 
-    A closing event is final once the watermark passes its time (events arrive at
-    most ``lateness`` late), so every earlier event of its cart has arrived. The
-    per-customer state holds only the events of the still-open cart.
+    A closing event is final once the watermark passes its time (events arrive at most
+    ``lateness`` late), so every earlier event of its cart has arrived. The state of a
+    customer holds only the events of the cart that is still open; they are sorted once per
+    micro-batch that brings new ones.
     """
+    code = F.when(F.col("action") == "add", 0).when(F.col("action") == "checkout", 1).when(
+        F.col("action") == "seal", 2).otherwise(3)
     ev = events.withWatermark("ts", lateness).select(
-        "run_id", "customer_id", "seq", micros(F.col("ts")).alias("ts_us"), "action",
-        F.col("quantity").cast("bigint").alias("quantity"), "ts")
+        "run_id", "customer_id", "seq", micros(F.col("ts")).alias("ts_us"), code.cast("bigint").alias("code"),
+        F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("quantity"), "ts")
     out = ev.groupBy("run_id", "customer_id").applyInPandasWithState(
         _cart_step, CART_OUT, CART_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    q = start_available(out.writeStream.format("parquet").outputMode("append")
-                        .option("checkpointLocation", f"{out_dir}/_ck/carts"), f"{out_dir}/carts")
-    run_available(q)
+    run_available(start_available(out.writeStream.format("parquet").outputMode("append")
+                                  .option("checkpointLocation", f"{out_dir}/_ck/carts"), f"{out_dir}/carts"))
     return f"{out_dir}/carts"
+
+
+def read_carts(spark: SparkSession, path: str) -> DataFrame:
+    return read_sink(spark, path, CART_OUT)
