@@ -1,7 +1,8 @@
 """Consistency audits of carts against the sellers' product history.
 
-A seller issues updates x1, x2, y1. A cart holding y1 must also hold x2, not x1:
-an item older than an update its cart-mate already reflects is a stale read.
+When a shop copies products to its carts one update at a time, a cart must not show an old
+price of one product beside a newer state of another from the same seller: whoever has seen
+the seller's fifth update has seen the fourth.
 
 Two rules are offered:
 
@@ -10,8 +11,8 @@ Two rules are offered:
   must have seen and did not.
 
 Both work per cart and seller group ``(run_id, tid, seller_id)``. Groups with one
-item are dropped before any join, and every join with the history is an equi-join
-on ``(run_id, seller_id, product_id, version)`` plus a range on ``seq``.
+item are dropped before any join. Carts are not joined to updates: a running count finds
+the range of updates that an item missed.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrace.operators.blocks import running_last_non_null, running_sum_before
 from shoptrace.operators.history import distinct_history, latest_per_product
 
 GROUP = ["run_id", "tid", "seller_id"]
+STATE = ["run_id", "seller_id", "product_id", "version"]
 ITEM_KEY = ["run_id", "tid", "item_idx"]
 CART_COLUMNS = ["run_id", "customer_id", "tid", "item_idx", "seller_id", "product_id", "version",
                 "price_cents", "freight_cents", "quantity", "voucher_cents"]
@@ -76,6 +79,45 @@ def _audited_items(carts: DataFrame, history: DataFrame) -> DataFrame:
     return p.withColumn("i", F.row_number().over(w.orderBy("item_idx")) - 1)
 
 
+def _update_ranges(questions: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which updates of an item's product and version lie below ``upto`` and above the last
+    one at the item's price.
+
+    Updates are numbered 1, 2, ... per run, seller, product and version, so a range is two
+    numbers, found by running counts over the updates and the distinct questions together.
+    The work is linear in both, however many carts hold a product that is updated all the time.
+
+    Returns the questions with ``low`` and ``high`` (updates low + 1 to high), without those
+    that have an empty range, and the numbered updates (``number``).
+    """
+    updates = history.select(*STATE, "price_cents", "seq", (2 * F.col("seq")).alias("_at"), F.lit(True).alias("_is"))
+    asked = [*STATE, "price_cents", "upto"]
+    last = 2 * ((history.agg(F.max("seq")).first()[0] or 0) + 1)
+    both = questions.select(*asked).distinct().withColumns({"_at": 2 * F.col("upto") - 1, "_is": F.lit(False)}).unionByName(
+        updates, allowMissingColumns=True)
+    both = running_sum_before(both, STATE, "_at", F.col("_is").cast("int"), "high", last_order=last)
+    both = running_last_non_null(both, [*STATE, "price_cents"], "_at", {"low": F.when(F.col("_is"), F.col("high") + 1)},
+                                 last_order=last)
+    ranges = both.where(~F.col("_is")).select(*asked, F.coalesce("low", F.lit(0)).alias("low"), "high")
+    numbered = running_sum_before(updates, STATE, "_at", F.lit(1), "high", last_order=last)
+    return (questions.join(ranges.where("high > low"), asked),
+            numbered.select(*STATE, "seq", (F.col("high") + 1).alias("number")))
+
+
+def _listed(ranges: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per update in each range."""
+    return ranges.withColumn("number", F.explode(F.sequence(F.col("low") + 1, F.col("high")))).join(
+        updates, [*STATE, "number"])
+
+
+def _missed(carts: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    later = Window.partitionBy(*GROUP).orderBy("item_idx").rowsBetween(1, Window.unboundedFollowing)
+    it = _audited_items(carts, history).withColumn("upto", F.max("pivot_seq").over(later))
+    it = it.where(F.col("upto") > F.coalesce("pivot_seq", F.lit(0)) + 1)
+    return _update_ranges(it.select(*ITEM_KEY, "seller_id", "product_id", "version", "price_cents", "upto"),
+                          distinct_history(history))
+
+
 def missed_updates(carts: DataFrame, history: DataFrame) -> DataFrame:
     """Updates each item must have seen and did not, by the intended causal rule.
 
@@ -83,19 +125,25 @@ def missed_updates(carts: DataFrame, history: DataFrame) -> DataFrame:
     among later items of the same group. Every update of item j's product and
     version with own(j) < seq < frontier(j) is missed.
     """
-    it = _audited_items(carts, history).withColumn("own", F.coalesce("pivot_seq", F.lit(0)).cast("bigint"))
-    later = Window.partitionBy(*GROUP).orderBy("item_idx").rowsBetween(1, Window.unboundedFollowing)
-    it = it.withColumn("frontier", F.coalesce(F.max("own").over(later), F.lit(0)).cast("bigint"))
-    it = it.where(F.col("frontier") > F.col("own") + 1)
-    h = distinct_history(history).select("run_id", "seller_id", "product_id", "version", "seq")
-    cond = [
-        it.run_id == h.run_id, it.seller_id == h.seller_id, it.product_id == h.product_id,
-        it.version == h.version, h.seq > it.own, h.seq < it.frontier,
-    ]
-    out = it.alias("it").join(h.alias("h"), cond)
-    return out.select(F.col("it.run_id").alias("run_id"), F.col("it.tid").alias("tid"),
-                      F.col("it.seller_id").alias("seller_id"), F.col("it.item_idx").alias("item_idx"),
-                      F.col("h.seq").alias("seq"))
+    return _listed(*_missed(carts, history)).select("run_id", "tid", "seller_id", "item_idx", "seq")
+
+
+def _anomalies(carts: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Disjoint ranges of updates per item, each with the weight of its updates."""
+    hist = distinct_history(history)
+    sizes = hist.groupBy("run_id", "seller_id").agg(F.count("*").alias("_updates"))
+    it = _audited_items(carts, history).join(sizes, ["run_id", "seller_id"], "left")
+    it = it.withColumn("_pivot", F.coalesce("pivot_seq", F.coalesce("_updates", F.lit(0)) + 1))
+    later = Window.partitionBy(*GROUP).orderBy("i").rowsBetween(1, Window.unboundedFollowing)
+    mates = it.withColumn("_mates", F.collect_list(F.struct("i", F.col("_pivot").alias("upto"))).over(later))
+    mates = mates.withColumn("_mate", F.explode("_mates"))
+    asked = mates.select(*ITEM_KEY, "seller_id", "product_id", "version", "price_cents", "n", "_mate.i",
+                         "_mate.upto")
+    ranges, updates = _update_ranges(asked.where("upto > 2"), hist.where("seq >= 2"))
+    # Ranges with the same low end overlap: an update counts for the first mate that finds it.
+    earlier = Window.partitionBy(*ITEM_KEY, "low").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_found", F.max("high").over(earlier)).withColumn("low", F.greatest("low", "_found"))
+    return ranges.where("high > low").withColumn("weight", (F.col("n") - F.col("i")).cast("bigint")), updates
 
 
 def replication_anomalies(carts: DataFrame, history: DataFrame) -> DataFrame:
@@ -108,47 +156,20 @@ def replication_anomalies(carts: DataFrame, history: DataFrame) -> DataFrame:
     and the rest are anomalies (j, pos). Each distinct anomaly weighs
     n - (smallest i that found it).
 
-    Equivalently, with U_i the pivot seq of item i (L + 1 without a pivot), an update
-    r of item j's product and version with 2 <= seq_r is an anomaly for i when
-    seq_r < U_i <= next(r), next(r) being the smallest seq >= seq_r of such an update
-    at item j's price. The later items of a group (bounded by the cart size) travel
-    as a small array, so no pair rows are materialised.
+    Equivalently, with U_i the pivot seq of item i (L + 1 without a pivot), the anomalies
+    of j for i are its updates below U_i and above the last one at item j's price, the
+    seller's first update aside.
     """
-    it = _audited_items(carts, history)
-    hist = distinct_history(history)
-    sizes = hist.groupBy("run_id", "seller_id").agg(F.count(F.lit(1)).alias("L"))
-    it = it.join(sizes, ["run_id", "seller_id"], "left").withColumn("L", F.coalesce("L", F.lit(0)))
-    it = it.withColumn("U", F.coalesce(F.col("pivot_seq"), F.col("L") + 1))
-    later = Window.partitionBy(*GROUP).orderBy("i").rowsBetween(1, Window.unboundedFollowing)
-    it = it.withColumn("later", F.collect_list(F.struct("i", "U")).over(later))
-    it = it.withColumn("maxU", F.array_max(F.transform("later", lambda x: x["U"])))
-    it = it.where(F.size("later") > 0)
-
-    h = hist.select("run_id", "seller_id", "product_id", "version", "seq", F.col("price_cents").alias("h_price"))
-    cond = [
-        it.run_id == h.run_id, it.seller_id == h.seller_id, it.product_id == h.product_id,
-        it.version == h.version, h.seq >= 2, h.seq < it.maxU,
-    ]
-    c = it.alias("it").join(h.alias("h"), cond).select(
-        "it.run_id", "it.tid", "it.seller_id", "it.item_idx", "it.n", "it.price_cents", "it.later",
-        "h.seq", "h.h_price",
-    )
-    # next(r): smallest seq >= seq_r among this item's candidates at the item's price.
-    down = Window.partitionBy(*GROUP, "item_idx").orderBy(F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    c = c.withColumn("nxt", F.min(F.when(F.col("h_price") == F.col("price_cents"), F.col("seq"))).over(down))
-    hits = F.filter("later", lambda x: (x["U"] > F.col("seq")) & (F.col("nxt").isNull() | (x["U"] <= F.col("nxt"))))
-    c = c.withColumn("first_i", F.array_min(F.transform(hits, lambda x: x["i"])))
-    c = c.where(F.col("first_i").isNotNull())
-    return c.select("run_id", "tid", "seller_id", "item_idx", "seq",
-                    (F.col("n") - F.col("first_i")).cast("bigint").alias("weight"))
+    return _listed(*_anomalies(carts, history)).select("run_id", "tid", "seller_id", "item_idx", "seq", "weight")
 
 
 def anomaly_counts(carts: DataFrame, history: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run: total weight and rows of the benchmark rule, missed updates, audited groups."""
-    ra = replication_anomalies(carts, history).groupBy("run_id").agg(
-        F.sum("weight").alias("anomalies"), F.count(F.lit(1)).alias("anomaly_pairs"))
-    mu = missed_updates(carts, history).groupBy("run_id").agg(F.count(F.lit(1)).alias("missed"))
+    """Per run: total weight and rows of the benchmark rule, missed updates, audited groups.
+    Ranges of updates are measured, not listed."""
+    size = F.col("high") - F.col("low")
+    ra = _anomalies(carts, history)[0].groupBy("run_id").agg(
+        F.sum(size * F.col("weight")).alias("anomalies"), F.sum(size).alias("anomaly_pairs"))
+    mu = _missed(carts, history)[0].groupBy("run_id").agg(F.sum(size).alias("missed"))
     groups = distinct_items(carts).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     ag = groups.groupBy("run_id").agg(F.count(F.lit(1)).alias("audited_groups"))
     out = runs.select("run_id").join(ra, "run_id", "left").join(mu, "run_id", "left").join(ag, "run_id", "left")
