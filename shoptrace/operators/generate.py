@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrace.functions import fake
 from shoptrace.functions.draws import chance, draw_int
+from shoptrace.operators.dataset import save_tables
 from shoptrace.schemas import SCHEMAS
 
 AS_OF = "2026-03-01"
@@ -37,7 +38,7 @@ def gen_sellers(spark: SparkSession, n_products: int, per_seller: int = 10, seed
         fake.cpf(seed, *k).alias("cpf"),
         fake.cnpj(seed, *k).alias("cnpj"),
         fake.address(seed, *k).alias("address"),
-        F.when(chance(seed, "has_complement", 50, *k), F.concat(F.lit("Sala "), draw_int(seed, "room", 1, 99, *k).cast("string"))).alias("complement"),
+        F.when(chance(seed, "has_complement", 50, *k), F.concat(F.lit("Sala "), draw_int(seed, "room", 1, 99, *k).cast("string"))).otherwise("").alias("complement"),
         fake.pick(seed, "city", fake.CITIES, *k).alias("city"),
         fake.pick(seed, "state", fake.STATES, *k).alias("state"),
         fake.zip_code(seed, *k).alias("zip_code"),
@@ -88,7 +89,7 @@ def customer_columns(df: DataFrame, seed: int = 0, as_of: str = AS_OF) -> DataFr
     cols = {
         "first_name": first, "last_name": last, "address": fake.address(seed, *k),
         "complement": F.when(chance(seed, "has_complement", 50, *k),
-                             F.concat(F.lit("Apto "), draw_int(seed, "apt", 1, 999, *k).cast("string"))),
+                             F.concat(F.lit("Apto "), draw_int(seed, "apt", 1, 999, *k).cast("string"))).otherwise(""),
         "birth_date": fake.birth_date(seed, as_of, *k),
         "zip_code": fake.zip_code(seed, *k), "city": fake.pick(seed, "city", fake.CITIES, *k),
         "state": fake.pick(seed, "state", fake.STATES, *k),
@@ -132,17 +133,11 @@ def refresh_catalog(spark: SparkSession, runs: DataFrame, sellers: DataFrame, pr
         n = int(settings[rid])
         rebuilt = n != current
         if rebuilt:
-            s = gen_sellers(spark, n, per_seller, seed)
             p = gen_products(spark, n, per_seller, seed)
-            s.write.mode("overwrite").parquet(f"{out_dir}/shop_sellers.parquet")
-            p.write.mode("overwrite").parquet(f"{out_dir}/catalog_products.parquet")
-            written = spark.read.parquet(f"{out_dir}/catalog_products.parquet")
-            gen_stock(written, seed=seed).write.mode("overwrite").parquet(f"{out_dir}/stock_levels.parquet")
-            counts = {
-                "sellers": spark.read.parquet(f"{out_dir}/shop_sellers.parquet").count(),
-                "products": written.count(),
-                "stock": spark.read.parquet(f"{out_dir}/stock_levels.parquet").count(),
-            }
+            saved = save_tables(spark, {"shop_sellers": gen_sellers(spark, n, per_seller, seed), "catalog_products": p,
+                                        "stock_levels": gen_stock(p, seed=seed)}, out_dir)
+            counts = {"sellers": saved["shop_sellers"].count(), "products": saved["catalog_products"].count(),
+                      "stock": saved["stock_levels"].count()}
             current = n
         rows.append((rid, n, rebuilt, counts["sellers"], counts["products"], counts["stock"], n_customers))
     schema = ("run_id bigint, n_products bigint, rebuilt boolean, sellers bigint, products bigint, "

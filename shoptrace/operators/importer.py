@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.operators import generate
+from shoptrace.operators.dataset import save_tables
 from shoptrace.operators.sampling import number_rows
 
 
@@ -86,9 +87,7 @@ def import_products(catalog: DataFrame, seed: int = 0) -> tuple[DataFrame, DataF
 def import_bundle(bundle: dict[str, DataFrame], out_dir: str, seed: int = 0) -> DataFrame:
     """Write the four base tables under ``out_dir`` and return the catalog mapping."""
     cat = import_catalog(bundle)
-    import_sellers(bundle, seed).write.mode("overwrite").parquet(f"{out_dir}/shop_sellers.parquet")
-    import_customers(bundle, seed).write.mode("overwrite").parquet(f"{out_dir}/shoppers.parquet")
     products, stock = import_products(cat, seed)
-    products.write.mode("overwrite").parquet(f"{out_dir}/catalog_products.parquet")
-    stock.write.mode("overwrite").parquet(f"{out_dir}/stock_levels.parquet")
+    save_tables(cat.sparkSession, {"shop_sellers": import_sellers(bundle, seed), "shoppers": import_customers(bundle, seed),
+                                   "catalog_products": products, "stock_levels": stock}, out_dir)
     return cat

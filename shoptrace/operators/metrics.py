@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrace.functions.timecols import diff_micros, epoch_blocks, epoch_index, micros
+from shoptrace.operators.blocks import running_sum_before
 from shoptrace.schemas import LOG_KEY, TX_TYPES
 from pyspark import StorageLevel
 
@@ -265,44 +266,78 @@ def latency_percentiles(lat: DataFrame, runs: DataFrame, ps=(0.5, 0.9, 0.99)) ->
 
 
 def in_flight(lat: DataFrame, runs: DataFrame) -> DataFrame:
-    """Open transactions per second of each run, against the configured concurrency.
+    """Open transactions per second of each run, against the configured concurrency."""
+    concurrency = bounded_broadcast(runs.select("run_id", "concurrency"))
+    return _open_per_second(lat, runs, []).join(concurrency, "run_id")
 
-    A transaction is open at t when submit <= t < end. Deltas (+1 at submit, -1 at
-    end) are bucketed by second; a running sum over the per-second table (one row
-    per second, not per event) gives the count at each second's start, and a
-    window inside each one-second bucket gives its peak.
+
+def in_flight_by_type(lat: DataFrame, runs: DataFrame) -> DataFrame:
+    """Open transactions per second of each run and type."""
+    return _open_per_second(lat, runs, ["tx_type"])
+
+
+def _open_per_second(lat: DataFrame, runs: DataFrame, by: list[str]) -> DataFrame:
+    """``open_at_start`` and ``peak`` of every second of each run, per value of ``by``
+    (nothing or the type).
+
+    A transaction is open at t when submit <= t < end. Deltas (+1 at submit, -1 at end)
+    are summed per distinct instant and then per second. A running sum over the seconds
+    (one row per second, not per event) gives the count before each second, and a window
+    inside each second its highest level.
     """
-    r = bounded_broadcast(runs.select("run_id", "start_ts", "finish_ts", "concurrency"))
-    ev = lat.select("run_id", F.col("submit_ts").alias("t"), F.lit(1).alias("d")).unionByName(
-        lat.select("run_id", F.col("end_ts").alias("t"), F.lit(-1).alias("d"))
-    )
+    r = bounded_broadcast(runs.select("run_id", "start_ts", "finish_ts"))
+    keys = ["run_id", *by]
+    ev = lat.select(*keys, F.explode(F.array(
+        F.struct(F.col("submit_ts").alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col("end_ts").alias("t"), F.lit(-1).alias("d")))).alias("e")).select(*keys, "e.*")
     ev = ev.join(r.select("run_id", "start_ts"), "run_id")
-    off = diff_micros(F.col("t"), F.col("start_ts"))
-    ev = ev.withColumn("second", F.floor(off / F.lit(1_000_000)).cast("bigint")).withColumn("off", off)
-    # Net change per distinct instant, then the running level inside each second.
-    inst = ev.groupBy("run_id", "second", "off").agg(F.sum("d").alias("d"))
-    wi = Window.partitionBy("run_id", "second").orderBy("off").rowsBetween(Window.unboundedPreceding, 0)
-    inst = inst.withColumn("level", F.sum("d").over(wi))
-    sec = inst.groupBy("run_id", "second").agg(
-        F.sum("d").alias("delta"),
-        F.sum(F.when(F.col("off") == F.col("second") * 1_000_000, F.col("d")).otherwise(0)).alias("at_start"),
-        F.max("level").alias("max_level"),
-        F.max((F.col("off") == F.col("second") * 1_000_000).cast("int")).alias("has_start"),
-    )
-    grid = r.select(
-        "run_id", "concurrency",
-        F.ceil(diff_micros(F.col("finish_ts"), F.col("start_ts")) / F.lit(1e6)).cast("bigint").alias("nsec"),
-    ).where(F.col("nsec") >= 1).select(
-        "run_id", "concurrency", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("nsec") - 1)).alias("second"),
-    )
-    both = grid.join(sec, ["run_id", "second"], "full")
-    wp = Window.partitionBy("run_id").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-    both = both.withColumn("before", F.coalesce(F.sum("delta").over(wp), F.lit(0)))
-    at_start = F.col("before") + F.coalesce(F.col("at_start"), F.lit(0))
-    inside = F.coalesce(F.col("max_level"), F.lit(0))
-    peak = F.when(F.coalesce(F.col("has_start"), F.lit(0)) == 1, F.col("before") + inside).otherwise(
-        F.col("before") + F.greatest(inside, F.lit(0)))
-    out = both.where(F.col("concurrency").isNotNull())
-    return out.select("run_id", F.col("second").cast("int").alias("second"),
-                      at_start.cast("bigint").alias("open_at_start"), peak.cast("bigint").alias("peak"),
-                      "concurrency")
+    ev = ev.withColumn("off", diff_micros(F.col("t"), F.col("start_ts")))
+    inst = ev.groupBy(*keys, "off").agg(F.sum("d").alias("d")).withColumn(
+        "second", F.floor(F.col("off") / 1_000_000).cast("bigint"))
+    inside = Window.partitionBy(*keys, "second").orderBy("off").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.col("off") == F.col("second") * 1_000_000
+    sec = inst.withColumn("level", F.sum("d").over(inside)).groupBy(*keys, "second").agg(
+        F.sum("d").alias("delta"), F.max("level").alias("highest"), F.sum(F.when(first, F.col("d"))).alias("at_start"))
+    n = F.ceil(diff_micros(F.col("finish_ts"), F.col("start_ts")) / F.lit(1e6)).cast("bigint")
+    grid = r.where(n >= 1).select("run_id", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("second"), F.lit(True).alias("real"))
+    if by:
+        grid = grid.withColumn("tx_type", F.explode(F.array(*[F.lit(t) for t in TX_TYPES])))
+    both = grid.join(sec, [*keys, "second"], "full")
+    earlier = Window.partitionBy(*keys).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    both = both.withColumn("before", F.coalesce(F.sum("delta").over(earlier), F.lit(0)))
+    at_start = F.col("before") + F.coalesce("at_start", F.lit(0))
+    peak = F.greatest(at_start, F.col("before") + F.coalesce("highest", F.lit(0)))
+    return both.where("real").select("run_id", F.col("second").cast("int").alias("second"), *by,
+                                     at_start.cast("bigint").alias("open_at_start"), peak.cast("bigint").alias("peak"))
+
+
+# Microseconds of a run that are scanned together when open updates of a product are counted.
+CONTENTION_BLOCK_US = 1_000_000
+
+
+def update_contention(lat: DataFrame, history: DataFrame) -> DataFrame:
+    """Mean latency of product updates by how many other updates of the same product were
+    open when they were submitted.
+
+    Updates are not compared with each other: a running count over the instants at which
+    updates of a product begin or end tells how many are open. An update that is answered at
+    once is never open; any other one counts itself, which is taken off.
+    """
+    updates = history.select("run_id", "seller_id", "product_id", "tid").distinct().join(
+        lat.where(F.col("worker") == "seller").select("run_id", "tid", "submit_ts", "end_ts", "latency_us"), ["run_id", "tid"])
+    product = ["run_id", "seller_id", "product_id"]
+    slow = (F.col("latency_us") > 0).cast("int")
+    begin = F.struct(micros(F.col("submit_ts")).alias("at"), F.lit(1).alias("d"), slow.alias("slow"), (1 - slow).alias("quick"),
+                     F.col("latency_us").alias("us"))
+    zero = F.lit(0)
+    end = F.struct(micros(F.col("end_ts")).alias("at"), F.lit(-1).alias("d"), zero.alias("slow"), zero.alias("quick"),
+                   zero.cast("bigint").alias("us"))
+    at = updates.select(*product, F.explode(F.array(begin, end)).alias("e")).select(*product, "e.*").groupBy(*product, "at").agg(
+        *[F.sum(c).alias(c) for c in ("d", "slow", "quick", "us")])
+    at = running_sum_before(at, product, "at", F.col("d"), "before", CONTENTION_BLOCK_US)
+    level = F.col("before") + F.col("d")
+    rows = at.select("run_id", F.explode(F.array(
+        F.struct((level - 1).alias("rivals"), F.col("slow").alias("n"), "us"),
+        F.struct(level.alias("rivals"), F.col("quick").alias("n"), F.lit(0).cast("bigint").alias("us")))).alias("r")).select("run_id", "r.*")
+    out = rows.where("n > 0").groupBy("run_id", "rivals").agg(F.sum("n").alias("updates"), F.sum("us").alias("us"))
+    return out.select("run_id", "rivals", "updates", _mean_ms(F.col("us"), F.col("updates")).alias("mean_ms"))

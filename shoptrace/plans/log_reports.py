@@ -103,6 +103,16 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return metrics.approx_latency_percentiles(_lat(Tables(spark, tables_dir)))
 
 
+def in_flight_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return metrics.in_flight_by_type(_lat(t), t.run_settings)
+
+
+def update_contention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return metrics.update_contention(_lat(t), t.product_history)
+
+
 def in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return metrics.in_flight(_lat(t), t.run_settings)
@@ -288,6 +298,36 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
         "tx_replies", "mark_feed", "product_history", "cart_snapshots", "cart_events", "checkout_attempts"])
 
 
+IN_FLIGHT_BY_TYPE_SQL = "WITH " + _LATENCY_CTES + f""",
+open AS (SELECT run_id, tx_type, epoch_us(end_ts) - latency_us AS a, epoch_us(end_ts) AS b FROM lat WHERE latency_us > 0),
+grid AS (
+  SELECT run_id, second, tx_type, epoch_us(start_ts) + second * 1000000 AS t
+  FROM run_settings, unnest(range(CAST(ceil((epoch_us(finish_ts) - epoch_us(start_ts)) / 1e6) AS BIGINT))) AS s(second),
+       unnest({_TX_TYPE_LIST}) AS y(tx_type)),
+instants AS (SELECT run_id, tx_type, a AS t FROM open UNION SELECT run_id, tx_type, t FROM grid),
+level AS (
+  SELECT i.run_id, i.tx_type, i.t, count(o.a) AS n
+  FROM instants i LEFT JOIN open o ON o.run_id = i.run_id AND o.tx_type = i.tx_type AND o.a <= i.t AND o.b > i.t
+  GROUP BY i.run_id, i.tx_type, i.t)
+SELECT g.run_id, CAST(g.second AS INTEGER) AS second, g.tx_type, max(l.n) FILTER (WHERE l.t = g.t) AS open_at_start,
+       max(l.n) AS peak
+FROM grid g JOIN level l ON l.run_id = g.run_id AND l.tx_type = g.tx_type AND l.t >= g.t AND l.t < g.t + 1000000
+GROUP BY g.run_id, g.second, g.tx_type
+"""
+
+UPDATE_CONTENTION_SQL = "WITH " + _LATENCY_CTES + """,
+u AS (SELECT DISTINCT run_id, seller_id, product_id, tid FROM product_history),
+o AS (SELECT u.*, epoch_us(l.end_ts) - l.latency_us AS a, epoch_us(l.end_ts) AS b, l.latency_us
+      FROM u JOIN lat l ON l.run_id = u.run_id AND l.tid = u.tid AND l.worker = 'seller'),
+r AS (
+  SELECT o.run_id, o.latency_us, (
+    SELECT count(*) FROM o x WHERE x.run_id = o.run_id AND x.seller_id = o.seller_id AND x.product_id = o.product_id
+      AND x.tid <> o.tid AND x.a <= o.a AND x.b > o.a) AS rivals
+  FROM o)
+SELECT run_id, rivals, count(*) AS updates, avg(latency_us) / 1000.0 AS mean_ms FROM r GROUP BY run_id, rivals
+"""
+
+
 def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run's summary, per-type latency, epochs, aborts and anomalies, in reading order."""
     from shoptrace.operators import audit, marks, report

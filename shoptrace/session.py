@@ -80,6 +80,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file or folder within one file system, creating the target's parent."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    files = old.getFileSystem(conf)
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def ship_package(spark: SparkSession) -> str | None:
     """Zip this package on the driver and add it to the executors' Python
     path, so pandas-backed operators run wherever the driver was started. Once per

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 
 SHOP_TABLES = ["run_settings", "shop_sellers", "catalog_products", "stock_levels", "shoppers", "tx_submitted",
-               "tx_replies", "mark_feed", "product_history", "cart_snapshots", "cart_events", "checkout_attempts"]
+               "tx_replies", "mark_feed", "product_history", "cart_snapshots", "cart_events", "checkout_attempts",
+               "export_receipts", "receiver_counters"]
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
