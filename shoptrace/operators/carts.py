@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.operators.blocks import ranged_running_max, running_sum_before
@@ -61,19 +61,25 @@ def session_spans(submitted: DataFrame, replies: DataFrame, runs: DataFrame) ->
 def overlapping_sessions(spans: DataFrame) -> DataFrame:
     """Sessions that started while an earlier session of the same customer was open.
 
-    Per (run_id, actor_id) sessions are ordered by start then tid; a running max of
-    the earlier end times (range-partitioned, so one customer is not one task) finds
-    the overlap, and the blocking session is the
-    earlier one with that end (smallest tid on ties).
+    Per (run_id, actor_id) sessions are ordered by start then tid; a running maximum of
+    the earlier sessions (range-partitioned, so one customer is not one task) carries the
+    latest end and, of the sessions that end then, the smallest tid.
     """
-    s = ranged_running_max(spans, ["run_id", "actor_id"], ["start_ts", "tid"], "end_ts", "_prev_end",
-                           include_current=False)
-    hit = s.where(F.col("start_ts") < F.col("_prev_end"))
-    cand = spans.select("run_id", "actor_id", F.col("tid").alias("blocking_tid"),
-                        F.col("start_ts").alias("_bs"), F.col("end_ts").alias("_prev_end"))
-    j = hit.join(cand, ["run_id", "actor_id", "_prev_end"])
-    j = j.where((F.col("_bs") < F.col("start_ts")) | ((F.col("_bs") == F.col("start_ts")) & (F.col("blocking_tid") < F.col("tid"))))
-    out = j.groupBy("run_id", "actor_id", "tid", "start_ts").agg(F.min("blocking_tid").alias("blocking_tid"))
-    return out.select("run_id", "actor_id", "tid", "start_ts", "blocking_tid")
+    s = spans.withColumn("_last", F.struct("end_ts", _descending(F.col("tid")).alias("tid")))
+    s = ranged_running_max(s, ["run_id", "actor_id"], ["start_ts", "tid"], "_last", "_open", include_current=False)
+    return s.where(F.col("start_ts") < F.col("_open.end_ts")).select(
+        "run_id", "actor_id", "tid", "start_ts", _ascending(F.col("_open.tid")).alias("blocking_tid"))
 
 
+_HEX, _HEX_DOWN = "0123456789ABCDEF", "FEDCBA9876543210"
+
+
+def _descending(text: Column) -> Column:
+    """A text that sorts in the opposite order: its bytes' complement, closed by a letter
+    above all hexadecimal digits so that longer texts come before their beginnings."""
+    return F.concat(F.translate(F.hex(text), _HEX, _HEX_DOWN), F.lit("G"))
+
+
+def _ascending(text: Column) -> Column:
+    """The text that ``_descending`` was made from."""
+    return F.decode(F.unhex(F.translate(F.rtrim(text, F.lit("G")), _HEX, _HEX_DOWN)), "UTF-8")

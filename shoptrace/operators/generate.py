@@ -122,14 +122,12 @@ def refresh_catalog(spark: SparkSession, runs: DataFrame, sellers: DataFrame, pr
     run with whether it rebuilt and the row counts after the step. Runs are a small
     dimension, so the loop over them runs on the driver; the tables never do.
     """
-    from shoptrace.operators.history import run_ids
-
     settings = {r["run_id"]: r["n_products"] for r in runs.select("run_id", "n_products").collect()}
     current = products.select("seller_id", "product_id").distinct().count()
     counts = {"sellers": sellers.count(), "products": products.count(), "stock": stock.count()}
     n_customers = customers.count()
     rows = []
-    for rid in run_ids(runs):
+    for rid in sorted(settings):
         n = int(settings[rid])
         rebuilt = n != current
         if rebuilt:

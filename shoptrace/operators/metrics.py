@@ -177,15 +177,20 @@ def run_labels(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", label.alias("label"))
 
 
-def approx_latency_percentiles(lat: DataFrame, ps=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles per run and type with a mergeable sketch.
+def approx_latency_percentiles(lat: DataFrame, ps=(0.5, 0.9, 0.99), accuracy: int = 2000) -> DataFrame:
+    """Approximate percentiles per run and type from mergeable sketches of bounded size.
 
-    Each reported value is an actual latency whose rank is within ``n / accuracy``
-    of the exact one; memory per group is bounded by the sketch size.
+    Each value is an actual latency. Its rank misses the wanted one, p * (n - 1), by less than
+    half a hundredth of n; groups of up to 100 latencies give the one of the nearest rank.
     """
-    q = F.percentile_approx("latency_ms", list(ps), accuracy)
-    agg = lat.groupBy("run_id", "tx_type").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    cols = [F.col("_q")[i].alias(f"p{_pct_name(p)}_ms") for i, p in enumerate(ps)]
+    agg = lat.groupBy("run_id", "tx_type").agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint("latency_us", accuracy).alias("_sketch"))
+    # The sketch takes constant shares only, so it is asked for 200 evenly spaced ones.
+    # A share of (i + 0.5) / n belongs to the value of rank i.
+    found = F.kll_sketch_get_quantile_bigint("_sketch", F.array(*[F.lit((k + 0.5) / 200) for k in range(200)]))
+    agg = agg.select("run_id", "tx_type", "n", found.alias("_values"))
+    share = lambda p: (F.round(F.lit(p) * (F.col("n") - 1)) + 0.5) / F.col("n")
+    cols = [(F.get("_values", F.floor(share(p) * 200).cast("int")) / F.lit(1000.0)).alias(f"p{_pct_name(p)}_ms") for p in ps]
     return agg.select("run_id", "tx_type", "n", *cols)
 
 
@@ -255,9 +260,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps=(0.5, 0.9,
 
 def latency_percentiles(lat: DataFrame, runs: DataFrame, ps=(0.5, 0.9, 0.99)) -> DataFrame:
     """Exact percentiles per run, epoch and type; epoch 0 is the whole run."""
-    whole = lat.select("run_id", "tx_type", "latency_us").withColumn("epoch", F.lit(0))
-    per_epoch = with_epochs(lat, runs).select("run_id", "tx_type", "latency_us", "epoch")
-    allrows = whole.unionByName(per_epoch)
+    r = bounded_broadcast(_epoch_runs(runs).select("run_id", "start_ts", "epoch_ms", "blocks"))
+    epoch = epoch_index(F.col("end_ts"), F.col("start_ts"), F.col("epoch_ms"), F.col("blocks"))
+    allrows = lat.join(r, "run_id", "left").select(
+        "run_id", "tx_type", "latency_us", F.explode(F.array_compact(F.array(F.lit(0), epoch))).alias("epoch"))
     keys = ["run_id", "epoch", "tx_type"]
     pct = exact_percentiles(allrows, keys, "latency_us", ps)
     cols = [(F.col(f"p{_pct_name(p)}") / F.lit(1000.0)).alias(f"p{_pct_name(p)}_ms") for p in ps]
