@@ -170,11 +170,18 @@ def mix_by_weight(sized: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, columns unchanged."""
-    light = cut_lineage(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")))
-    taken = mix_by_weight(light).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        docs.columns)
+    """The mix itself: every document as often as it is taken, columns unchanged.
+
+    Documents without a ``doc_id`` take part, different texts under one id are taken each on
+    its own merits, and repeated rows alike. Null and empty texts are never taken.
+    """
+    digest = F.xxhash64("text")
+    light = cut_lineage(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), digest.alias("_digest")))
+    taken = mix_by_weight(light).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_from"), "_digest", "copies").distinct()
+    same = (digest == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
+    return docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        *[docs[c] for c in docs.columns])
 
 
 def source_mix(spark, sf_dir: str) -> DataFrame:

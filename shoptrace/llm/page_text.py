@@ -6,8 +6,9 @@ with the nearest different pages before and after it by url path. Lines of their
 common subsequence are page furniture and go.
 
 Markup adds what comparison cannot see. Another page may quote a line of an ``article``
-or ``main`` element, so such a line goes only if two pages share it. Lines in navigation,
-forms, adverts, comments and the like go although only this page has them.
+or ``main`` element, or be a version of it, so such a line goes only if most pages of the
+host have it too. Lines in navigation, forms, adverts, comments and the like go although only
+this page has them.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.llm.url_filter import split_url
@@ -34,17 +36,41 @@ _MARKUP = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 _FURNITURE = frozenset("nav header footer aside form button select dialog menu".split())
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ad|ads|advert\w*|banner|sidebar|menu|nav|"""
-                    r"navigation|breadcrumbs?|cookies?|consent|notice|popup|promo|sponsored|newsletter|subscribe|share|"
-                    r"social|related|comments?|footer|header|widget)(?![a-z])", re.I)
+_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Names of page furniture, alone or as a part of a longer name such as ``share-buttons``.
+_NAMED = frozenset("ad ads advert adverts advertisement advertising banner sidebar menu nav navigation breadcrumb breadcrumbs "
+                   "cookie cookies consent notice popup promo sponsored newsletter subscribe share social comment comments "
+                   "widget".split())
+# These name furniture alone, or together with a word of the second list.
+_NAMED_WITH = {"header": "site page main global top", "footer": "site page main global bottom",
+               "related": "posts articles items links stories pages content news"}
+_NOT_NAMED = frozenset("no not has with without hide show is".split())
+# Elements that hold a piece of text rather than a part of the page.
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th blockquote pre figure figcaption caption".split())
 # Readers' comments and teasers of other pages, whose entries are often articles themselves.
 _APART = re.compile(r"""\b(?:class|id)\s*=\s*["']?(?:[^"'>]*\s)?(?:(?!has|with|no|show|hide)[a-z]+[-_])?"""
                     r"""(?:comments?|related|teasers?)(?:[-_](?:area|section|list|thread|posts?|articles?|items?|cards?|"""
                     r"""entry|body|content|wrapper|[0-9]+))*(?=["'\s]|\Z)""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE, OPEN = 1, 0
-# Articles that share more of their lines than this are versions of one text, which stays.
-VERSION_SHARE = 0.5
+# Fewer different pages than this say nothing about what a host repeats.
+MIN_PAGES = 3
+
+
+@lru_cache(100_000)
+def is_furniture(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role names page furniture. Names that deny it
+    (``no-sidebar``) don't count, and parts of longer names only for containers."""
+    for value in _NAMES.findall(attributes):
+        for word in value.strip("\"'").lower().split():
+            parts = re.split("[-_]+", word)
+            if word in _NAMED or word in _NAMED_WITH:
+                return True
+            if name not in _TEXT and parts[0] not in _NOT_NAMED and (
+                    not _NAMED.isdisjoint(parts)
+                    or any(w in parts and not set(also.split()).isdisjoint(parts) for w, also in _NAMED_WITH.items())):
+                return True
+    return False
 
 
 def text_lines(page: str) -> list[tuple[int, str]]:
@@ -69,6 +95,10 @@ def text_lines(page: str) -> list[tuple[int, str]]:
         name, closing = m[3].lower(), bool(m[2])
         main = name in ("article", "main")
         other = name == "article" and not closing and bool(_APART.search(m[4]))
+        if skipped == "p" and name not in _INLINE:  # its end tag is optional
+            skipped = 0
+            if name == "p" and closing:
+                continue
         if skipped:
             if name == skipped:
                 depth += -1 if closing else 1
@@ -78,7 +108,7 @@ def text_lines(page: str) -> list[tuple[int, str]]:
             if not main or closing or articles or other or (apart and name == "article"):
                 continue
             skipped = 0
-        if name in _INLINE and not (name in ("span", "a", "label") and _NAMED.search(m[4])):
+        if name in _INLINE and not (name in ("span", "a", "label") and not closing and is_furniture(name, m[4])):
             if name == "br":
                 parts.append(" ")
             continue
@@ -88,7 +118,7 @@ def text_lines(page: str) -> list[tuple[int, str]]:
         elif main:
             articles = max(0, articles + (-1 if closing else 1))
         elif not closing and name not in _VOID and name not in ("html", "body") and (
-                name in _FURNITURE and not (name == "header" and articles) or _NAMED.search(m[4])):
+                name in _FURNITURE and not (name == "header" and articles) or is_furniture(name, m[4])):
             skipped, depth, apart = name, 1, name == "aside" or bool(_APART.search(m[4]))
     if not skipped:
         parts.append(page[at:])
@@ -115,30 +145,30 @@ def common_subsequence(a: Sequence, b: Sequence) -> list[int]:
     return found[::-1]
 
 
-def shared_lines(lines: Sequence[int], marks: Sequence[int], before: Sequence[Sequence[int]],
-                 after: Sequence[Sequence[int]]) -> list[int]:
-    """Positions of the lines that are page furniture. ``before`` and ``after`` hold up to
-    two pages each, the nearest first.
-
-    Open lines go if the nearest page on either side shares them in the same order, lines
-    of an article if two pages do: one on each side or, at the end of a host, both on one."""
-    article = {i for i, m in enumerate(marks) if m == ARTICLE}
-    if not article:
-        return sorted({i for side in (before, after) for other in side[:1] for i in common_subsequence(lines, other)})
-    two = [before[0], after[0]] if before and after else [*before, *after]
-    if len(two) < 2:
-        return []
-    gone = article.intersection(*(common_subsequence(lines, other) for other in two))
-    return sorted(gone) if len(gone) <= VERSION_SHARE * len(article) else []
+def shared_lines(lines: Sequence[int], marks: Sequence[int], near: Sequence[Sequence[int]], common: set[int]) -> list[int]:
+    """Positions of the lines that are page furniture: those that a page of ``near``, the
+    nearest on either side, shares in the same order. Lines of an article must also be
+    ``common``, found on most pages of the host."""
+    shared = {i for other in near for i in common_subsequence(lines, other)}
+    return sorted(i for i in shared if marks[i] != ARTICLE or lines[i] in common) if ARTICLE in marks else sorted(shared)
 
 
 def _split(pages: pd.Series) -> pd.Series:
     return pages.map(lambda p: [{"mark": m, "line": x} for m, x in text_lines(p or "")])
 
 
-def _shared(lines: pd.Series, marks: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
-    return pd.Series([shared_lines(list(own), list(kind), [list(x) for x in b], [list(x) for x in a])
-                      for own, kind, b, a in zip(lines, marks, before, after)], dtype=object)
+def _shared(lines: pd.Series, marks: pd.Series, near: pd.Series, common: pd.Series) -> pd.Series:
+    return pd.Series([shared_lines(list(own), list(kind), [list(x) for x in pages], set() if often is None else set(often))
+                      for own, kind, pages, often in zip(lines, marks, near, common)], dtype=object)
+
+
+def common_lines(pages: DataFrame) -> DataFrame:
+    """(host, common): hashes of the lines that more than half of a host's pages have. These
+    are at most twice as many as an average page has lines."""
+    size = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    lines = pages.select("host", F.explode(F.array_distinct("hashes")).alias("line")).groupBy("host", "line").count()
+    return lines.join(size, "host").where((F.col("pages") >= MIN_PAGES) & (2 * F.col("count") > F.col("pages"))).groupBy(
+        "host").agg(F.collect_list("line").alias("common"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -164,17 +194,12 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
         "digest", "host", "address", plain.alias("hashes"), F.transform("lines", lambda x: x["mark"]).alias("marks"))
         .groupBy("digest").agg(*[F.min_by(c, "address").alias(c) for c in ("host", "hashes", "marks")],
                                F.min("address").alias("address")))
-    near = cut_lineage(with_next(different, ["address", "digest"], ["host", "hashes"], "next_", "last_"))
-    near = with_next(near, ["address", "digest"], ["next_host", "next_hashes", "last_host", "last_hashes"],
-                     "second_", "second_last_")
-
-    def of_host(*names: tuple[str, str]) -> Column:
-        pairs = F.array(*[F.struct(F.col(h).alias("host"), F.col(x).alias("hashes")) for h, x in names])
-        return F.transform(F.filter(pairs, lambda p: p["host"] == F.col("host")), lambda p: p["hashes"])
-
-    gone = near.select("digest", find_shared(
-        "hashes", "marks", of_host(("last_host", "last_hashes"), ("second_last_last_host", "second_last_last_hashes")),
-        of_host(("next_host", "next_hashes"), ("second_next_host", "second_next_hashes"))).alias("gone"))
+    near = with_next(different, ["address", "digest"], ["host", "hashes"], "next_", "last_")
+    pairs = F.array(*[F.struct(F.col(f"{side}_host").alias("host"), F.col(f"{side}_hashes").alias("hashes"))
+                      for side in ("last", "next")])
+    near = near.withColumn("near", F.transform(F.filter(pairs, lambda p: p["host"] == F.col("host")), lambda p: p["hashes"]))
+    gone = near.join(common_lines(different), "host", "left").select(
+        "digest", find_shared("hashes", "marks", "near", "common").alias("gone"))
     marked = F.exists("lines", lambda x: x["mark"] == ARTICLE)
     kept = F.filter("lines", lambda x, i: ((x["mark"] == ARTICLE) | ~marked)
                     & ~F.coalesce(F.array_contains("gone", i), F.lit(False)))

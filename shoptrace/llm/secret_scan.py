@@ -18,8 +18,9 @@ import random
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,13 +32,16 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# Credentials are at least this long and mix letters with digits.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Credentials hold a letter; numbers of this length are cards and accounts.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
 TRAINING_DOCS = 20_000
 # Uniformly random strings added to the corpus's own, which are mostly hexadecimal.
 UNIFORM_STRINGS = 1000
-# Least mean log-likelihood ratio per character, in nats.
+# Least mean log-likelihood ratio per character, in nats, for tokens of 16 or more
+# characters. Each character less asks for a little more, as short tokens vary more.
 THRESHOLD = 0.5
+SHORT_TOKEN = 0.2
+KEPT_SCORES = 200_000
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -126,13 +130,19 @@ def fit_secret_model(docs: DataFrame, text: str = "text") -> SecretModel | None:
     return train(found + uniform) if found else None
 
 
-def all_spans(text: str, model: SecretModel | None, threshold: float = THRESHOLD) -> list[tuple[int, int, str]]:
-    """Known forms and, where they do not overlap one, tokens that look random."""
+def looks_random(token: str, model: SecretModel, threshold: float = THRESHOLD) -> bool:
+    return model.score(token) >= threshold + SHORT_TOKEN * max(0, 16 - len(token))
+
+
+def all_spans(text: str, model: SecretModel | None, judge: Callable[[str], bool] | None = None) -> list[tuple[int, int, str]]:
+    """Known forms and, where they do not overlap one, tokens that look random. ``judge``
+    may be a version of ``looks_random`` that remembers its answers."""
     known = known_spans(text)
     if model is None:
         return known
+    judge = judge or (lambda token: looks_random(token, model))
     more = [(m.start(), m.end(), "random") for m in _TOKEN.finditer(text)
-            if not any(s < m.end() and m.start() < e for s, e, _ in known) and model.score(m[0]) >= threshold]
+            if judge(m[0]) and not any(s < m.end() and m.start() < e for s, e, _ in known)]
     return sorted(known + more, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -143,8 +153,10 @@ def find_secrets(docs: DataFrame, model: SecretModel | None, text: str = "text",
     columns pass through; one named like ``out`` is replaced."""
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
-    def scan(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"kind": k, "start": s, "end": e} for s, e, k in all_spans(t or "", model)])
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        judge = lru_cache(KEPT_SCORES)(lambda token: looks_random(token, model))
+        for texts in batches:
+            yield texts.map(lambda t: [{"kind": k, "start": s, "end": e} for s, e, k in all_spans(t or "", model, judge)])
 
     return docs.withColumn(out, scan(F.coalesce(F.col(text), F.lit(""))))
 

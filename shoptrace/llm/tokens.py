@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import unicodedata
 
 import numpy as np
 import tiktoken
@@ -64,7 +65,8 @@ class WordEncoder:
         if _LETTERS.fullmatch(lower) and len(lower) == len(word):
             raw = lower.encode()
             ids = self.merger.encode_single_piece(raw[:-1] + _LAST[raw[-1]:raw[-1] + 1])
-        elif len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
+        elif len(word) > 1 and word[-1] in ".," and unicodedata.normalize("NFC", lower[:-1]).isalpha():
+            # a normal form that ends in a combining mark would join the sign
             return self._of(word[:-1]) + self._of(word[-1])
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids

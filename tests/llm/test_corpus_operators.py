@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrace.llm import chats, components, mixing, near_duplicates, packing, page_text, secret_scan
+from shoptrace.llm import chats, components, mixing, near_duplicates, packing, page_text, secret_scan, tokens
 
 VOCABULARY = [f"w{i}" for i in range(3000)]
 
@@ -278,3 +278,71 @@ def test_menus_go_from_short_pages_and_from_copies(spark):
     "<div class='with-sidebar has-comments'><article class='post comments-open'>Body</article></div>"])
 def test_comments_and_teasers_are_no_main_text(page):
     assert [line for _, line in page_text.text_lines(page)] == ["Body"]
+
+
+@pytest.mark.parametrize("page,lines", [
+    ("<div class='content no-sidebar'><p>Body</p></div>", ["Body"]),
+    ("<article><h2 class='section-header'>Part</h2><p id='related-work'>Others</p></article>", ["Part", "Others"]),
+    ("<article><p class='share'>Share this<p>One</p><p>Two</p></article>", ["One", "Two"]),
+    ("<div class='share-buttons'><p>Share</p></div><div id='site-footer'>Foot</div><div class='article-header'>Head</div>", ["Head"])])
+def test_names_of_furniture(page, lines):
+    assert [line for _, line in page_text.text_lines(page)] == lines
+
+
+def test_common_subsequence_is_longest():
+    def length(a, b):
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        return best[-1][-1]
+
+    rng = random.Random(8)
+    for _ in range(300):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(15))] for _ in range(2))
+        at = page_text.common_subsequence(a, b)
+        found, rest = [a[i] for i in at], iter(b)
+        assert at == sorted(set(at)) and all(x in rest for x in found) and len(found) == length(a, b)
+
+
+def test_versions_of_an_article_keep_their_text(spark):
+    rows = [(i, f"http://a.net/{i}", f"<article><h1>Title</h1><p>Same text</p><p>Edit {i}</p></article>") for i in (1, 2)]
+    rows += [(i, f"http://a.net/{i}", f"<article><p>Other {i}</p></article>") for i in range(3, 8)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    assert got[1] == "Title\nSame text\nEdit 1" and got[2] == "Title\nSame text\nEdit 2"
+
+
+def test_mix_keeps_documents_without_an_id_and_texts_that_share_one(spark):
+    rows = [(None, "a b c", "s"), (None, "d e f", "s"), (1, "g h i", "s"), (1, "j k l", None), (2, None, "s"), (3, "", "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    # the targets are one and a half times the sizes, so every document is taken once at least
+    got = Counter(tuple(r) for r in mixing.mix_sources(docs).collect())
+    assert set(got) == set(rows[:4]) and max(got.values()) <= 2
+
+
+def test_words_with_odd_letters_are_encoded_like_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder, rng = Tokenizer.from_file(path), tokens.word_encoder(path), random.Random(9)
+    texts = ["BELEDİYESİ, SERİ. İ, aİ.b", "ǅungla. ŉ, ß. ẞ, Σας. ΣΑΣ,"]
+    letters = [chr(c) for c in range(0x20, 0x3000) if chr(c).isprintable()]
+    texts += [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 5))) + rng.choice([".", ",", ""]) for _ in range(20))
+              for _ in range(2000)]
+    for t in texts:
+        assert np.frombuffer(encoder.encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids, t
+
+
+def test_random_keys_of_letters_and_short_ones_are_found():
+    rng = random.Random(10)
+    syllables = ["an", "the", "ing", "tion", "re", "con", "ver", "ment", "al", "ist", "or", "de"]
+    words = ["".join(rng.choices(syllables, k=rng.randrange(4, 9))) for _ in range(4000)]
+    mixed = string.ascii_letters + string.digits
+    model = secret_scan.train([(w, False) for w in words[:2000]] + [("".join(rng.choices(mixed, k=32)), True) for _ in range(1000)])
+
+    def found(keys):
+        return sum(any(k == "random" for _, _, k in secret_scan.all_spans(f"use {key} now", model)) for key in keys) / len(keys)
+
+    # made-up keys, none of them labelled
+    assert found(["".join(rng.choices(string.ascii_letters, k=24)) for _ in range(500)]) > 0.97
+    assert found(["".join(rng.choices(mixed, k=13)) for _ in range(500)]) > 0.9
+    assert found(words[2000:]) < 0.002 and found(["4000123412341234"]) == 0
