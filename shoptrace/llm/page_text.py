@@ -55,6 +55,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 ARTICLE, OPEN = 1, 0
 # Fewer different pages than this say nothing about what a host repeats.
 MIN_PAGES = 3
+HOST_SHARES = 16
 
 
 @lru_cache(100_000)
@@ -198,7 +199,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     pairs = F.array(*[F.struct(F.col(f"{side}_host").alias("host"), F.col(f"{side}_hashes").alias("hashes"))
                       for side in ("last", "next")])
     near = near.withColumn("near", F.transform(F.filter(pairs, lambda p: p["host"] == F.col("host")), lambda p: p["hashes"]))
-    gone = near.join(common_lines(different), "host", "left").select(
+    # the pages of one host are dealt to several tasks, each with its own copy of the list
+    share = F.pmod(F.xxhash64("digest"), F.lit(HOST_SHARES)).alias("share")
+    often = common_lines(different).withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOST_SHARES - 1).cast("bigint"))))
+    gone = near.withColumn("share", share).join(often, ["host", "share"], "left").select(
         "digest", find_shared("hashes", "marks", "near", "common").alias("gone"))
     marked = F.exists("lines", lambda x: x["mark"] == ARTICLE)
     kept = F.filter("lines", lambda x, i: ((x["mark"] == ARTICLE) | ~marked)
