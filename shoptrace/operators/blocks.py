@@ -65,11 +65,12 @@ def running_last_non_null(df: DataFrame, keys: Sequence[str], order: str, values
     """Adds, for each ``name -> expr``, the last non-null ``expr`` among the rows up
     to and including this one by ``order`` within ``keys``. ``last_order``, the largest
     order value if it is known, spares the summaries when it lies in the first block."""
-    b = with_blocks(df, order, block_rows)
+    single = last_order is not None and last_order < block_rows
+    b = with_blocks(df, order, block_rows) if not single else df.withColumn(BLOCK, F.lit(0))
     upto = _inner(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     for name, e in values.items():
         b = b.withColumn(name, F.last(e, ignorenulls=True).over(upto))
-    if last_order is not None and last_order < block_rows:
+    if single:
         return b.drop(BLOCK)
     last = b.groupBy(*keys, BLOCK).agg(*[F.max_by(name, F.col(order)).alias(f"_b_{name}") for name in values])
     before = _across(keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -86,10 +87,12 @@ def running_sum_before(df: DataFrame, keys: Sequence[str], order: str, expr: Col
                        block_rows: int = BLOCK_ROWS, last_order: int | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``expr`` over the earlier rows by ``order`` within
     ``keys`` (0 for a key's first row). ``last_order`` is as in ``running_last_non_null``."""
-    b = with_blocks(df, order, block_rows).withColumn("_x", expr.cast("bigint"))
+    single = last_order is not None and last_order < block_rows
+    b = with_blocks(df, order, block_rows) if not single else df.withColumn(BLOCK, F.lit(0))
+    b = b.withColumn("_x", expr.cast("bigint"))
     before = _inner(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_local", F.coalesce(F.sum("_x").over(before), F.lit(0)))
-    if last_order is not None and last_order < block_rows:
+    if single:
         return b.withColumn(out, F.col("_local")).drop("_x", "_local", BLOCK)
     tot = b.groupBy(*keys, BLOCK).agg(F.coalesce(F.sum("_x"), F.lit(0)).alias("_tot"))
     earlier = _across(keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -64,6 +64,13 @@ def test_running_sum_before(spark, frame, block_rows):
     assert _sorted(got, ["k", "seq", "s"]) == _sorted(want, ["k", "seq", "s"])
 
 
+def test_a_known_last_order_changes_nothing(frame):
+    last = frame.agg(F.max("seq")).first()[0]
+    for f, what in ((blocks.running_sum_before, (F.col("x"), "s")), (blocks.running_last_non_null, ({"s": F.col("v")},))):
+        plain, known = (f(frame, ["k"], "seq", *what, last_order=n) for n in (None, last))
+        assert _sorted(plain, ["k", "seq", "s"]) == _sorted(known, ["k", "seq", "s"])
+
+
 def test_rejects_empty_blocks(frame):
     with pytest.raises(ValueError):
         blocks.with_blocks(frame, "seq", 0)

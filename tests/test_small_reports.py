@@ -166,3 +166,16 @@ def test_report_in_reading_order(spark, runs):
     sections = [x.split()[0] for x in lines]
     assert [s for i, s in enumerate(sections) if s not in sections[:i]] == ["summary", "type", "epoch", "epoch_type", "aborts"]
     assert len(lines) == 1 + 6 + 3 + 18 + 1
+
+
+def test_missed_updates_across_blocks_of_a_long_history(spark):
+    # the cart shows the first lamp price (seq 1) beside a chair state of update 80,000
+    updates = table(spark, "product_history", *[
+        {"run_id": 1, "seller_id": 1, "seq": q, "product_id": p, "tid": str(q), "tx_type": "PRICE_UPDATE", "version": "0", "price_cents": c}
+        for q, p, c in ((1, 1, 10), (40_000, 1, 11), (70_000, 1, 12), (80_000, 2, 5), (90_000, 1, 13))])
+    carts = table(spark, "cart_snapshots", *[
+        {"run_id": 1, "customer_id": 1, "tid": "t", "item_idx": i, "seller_id": 1, "product_id": p, "version": "0", "price_cents": c,
+         "freight_cents": 0, "quantity": 1, "voucher_cents": 0} for i, p, c in ((0, 1, 10), (1, 2, 5))])
+    assert rows(audit.missed_updates(carts, updates)) == [(1, "t", 1, 0, 40_000), (1, "t", 1, 0, 70_000)]
+    assert rows(audit.replication_anomalies(carts, updates)) == [(1, "t", 1, 0, 40_000, 1), (1, "t", 1, 0, 70_000, 1)]
+    assert rows(audit.anomaly_counts(carts, updates, spark.range(1, 2).select(F.col("id").alias("run_id")))) == [(1, 2, 2, 2, 1)]
