@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.llm.columns import let, words
-from shoptrace.operators.blocks import with_next
+from shoptrace.llm.neighbours import with_next
 
 SHINGLE_WORDS = 5
 BINS = 128

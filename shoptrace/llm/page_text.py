@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrace.llm.url_filter import split_url
-from shoptrace.operators.blocks import with_next
+from shoptrace.llm.neighbours import with_next
 from shoptrace.session import cut_lineage
 
 _MARKUP = re.compile(

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrace.operators.blocks import range_block, range_bounds
+from shoptrace.llm.neighbours import range_block, range_bounds
 from shoptrace.session import cut_lineage
 
 MIN_LENGTH = 7
