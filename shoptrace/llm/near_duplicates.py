@@ -46,6 +46,8 @@ LEADS = 2
 # Entries of the shingle frequency table. Shingles that share one look more common than
 # they are, which costs time but loses no pair.
 SHINGLE_SLOTS = 1 << 20
+# Texts whose sizes differ by less than about this share are in one size class.
+SIZE_STEP = 0.01
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -245,10 +247,19 @@ def close_pairs(docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame
     rows = cut_lineage(rows)
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     rows = cut_lineage(rows.join(mixed.select("shingle"), "shingle"))
-    a, b = rows.alias("a"), rows.alias("b")
-    common = F.least("a.rest", "b.rest") >= least / (1 + least) * (F.col("a.size") + F.col("b.size"))
-    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") > F.col("b.id"))
-                  & (F.col("a.component") != F.col("b.component")) & common).select("a.id", "b.id").toDF("a", "b").distinct()
+    # The bound gives each row the largest size that its partner can have. The smaller of
+    # two texts looks up the size classes from its own to that one, so texts too long for
+    # each other never meet, however many share a passage.
+    share = least / (1 + least)
+    size_class = lambda size: F.floor(F.ln(size) / SIZE_STEP)
+    rows = rows.withColumn("most", F.col("rest") / share - F.col("size"))
+    small = rows.where("most >= size").withColumn("class", F.explode(F.sequence(size_class(F.col("size")), size_class(F.col("most")))))
+    a, b = rows.withColumn("class", size_class(F.col("size"))).alias("a"), small.alias("b")
+    larger = F.struct("a.size", "a.id") > F.struct("b.size", "b.id")
+    fits = (F.col("a.size") <= F.col("b.most")) & (F.col("b.size") <= F.col("a.most"))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") == F.col("b.class")) & larger & fits
+                  & (F.col("a.component") != F.col("b.component"))).select(
+        F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",

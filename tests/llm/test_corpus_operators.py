@@ -86,6 +86,20 @@ def test_close_copies_are_found_among_many_that_share_a_passage(spark):
     assert got == {i: i - i % 2 for i in texts}
 
 
+def test_texts_of_all_sizes_that_share_a_passage_are_paired_like_a_plain_search(spark):
+    rng = random.Random(12)
+    passage = [f"p{i}" for i in range(300)]
+    texts = {i: " ".join(passage + [f"d{i}x{j}" for j in range(rng.randint(20, 90))]) for i in range(80)}
+    docs = spark.createDataFrame(list(texts.items()), "id bigint, text string").withColumn("component", F.col("id"))
+    idf = np.ones(near_duplicates.WORD_SLOTS, np.float32)
+    sizes = {i: len(t.split()) - 4 for i, t in texts.items()}
+    shared = len(passage) - 4
+    close = {(a, b) for a in texts for b in texts if a > b and shared >= 0.8 * (sizes[a] + sizes[b] - shared)}
+    got = {tuple(r) for r in near_duplicates.close_pairs(docs, idf, 0.8).collect()}
+    assert 0 < len(close) < 80 * 79 / 2 * 0.7
+    assert close <= got and len(got) <= len(close) * 1.1
+
+
 def test_members_that_no_lead_was_like_are_compared_too(spark):
     words = {i: [f"{i}x{j}" for j in range(60)] for i in (1, 2, 3)}
     words[4] = words[3][:59] + ["other"]
