@@ -5,7 +5,8 @@ cost (a character count against a search for repeated word windows) and in how
 many documents they reject, so ``order_rules`` times every rule and measures its
 rejection rate on a sample, and the cascade runs them by rejections per second of
 work. A rule runs only on documents that all earlier rules passed. The order
-changes the running time and which rule is named first, never what is kept.
+changes the running time, never the result: a rejection is named after the first rule
+in ``RULES`` that rejects.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 # Documents timed and tested to order the rules.
 SAMPLE_ROWS = 2000
+# Times that each rule reads the sample, so that its own work outweighs the start of a job.
+REPEATS = 3
 
 
 def repeated_window_words(word_list: Column, width: int = 3) -> Column:
@@ -112,13 +115,21 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "tex
     if not total:
         return list(rules)
     sample = docs.select(text).sample(min(1.0, sample_rows / total), seed).persist()
+    repeated = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def run(rejects: Column) -> tuple[int, float]:
+        """Rejected rows and the seconds of a second run, when the code is compiled."""
+        job = repeated.agg(F.count_if(rejects))
+        job.collect()
+        began = time.perf_counter()
+        return job.first()[0], time.perf_counter() - began
+
     try:
-        sample.agg(F.max(F.length(text))).collect()
+        idle = run(F.length(text) < 0)[1]
         gain = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects(measured_on_demand(F.col(text))))).first()[0]
-            gain[rule.name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = run(rule.rejects(measured_on_demand(F.col(text))))
+            gain[rule.name] = rejected / max(seconds - idle, 1e-3)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda r: -gain[r.name])
@@ -143,7 +154,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] | None = None, text: st
     name).
     """
     ordered = list(rules) if rules is not None else order_rules(docs, text=text)
-    return docs.withColumn(out, first_rejection(F.col if measured else measured_on_demand(F.col(text)), ordered))
+    measure = F.col if measured else measured_on_demand(F.col(text))
+    named = sorted(ordered, key=lambda r: RULES.index(r) if r in RULES else len(RULES))
+    return docs.withColumn(out, F.when(first_rejection(measure, ordered).isNotNull(), first_rejection(measure, named)))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
