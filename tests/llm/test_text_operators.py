@@ -155,6 +155,31 @@ def test_model_finds_held_out_numbers_without_country_code(spark):
     assert found[1] >= 190 and found[2] >= 190 and found[3] + found[4] <= 8
 
 
+def test_model_finds_held_out_addresses_with_accents(spark):
+    # names and addresses are made up for the test
+    rng = random.Random(10)
+
+    def text(i: int) -> str:
+        name, host = ("".join(rng.choices("abcdefghiklmnoprstu", k=8)) for _ in range(2))
+        return "some words " + [f"{name}@a{host}.net", f"{name}@{host[:4]}ü{host[4:]}.de", f"{name}@{host}", f"{name} @ {host}"][i % 4] + ", end"
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(1600)], "doc_id int, text string")
+    model = personal_data.fit_span_model(docs.where("doc_id < 800"))
+    held = personal_data.find_personal_data(docs.where("doc_id >= 800"), model)
+    found = {r["k"]: r["n"] for r in held.groupBy((F.col("doc_id") % 4).alias("k")).agg(
+        F.count_if(F.exists("likely", lambda s: s["value"].endswith(".de"))).alias("n")).collect()}
+    assert found[1] >= 190
+    assert held.where("doc_id % 4 != 1 and size(likely) > 0").count() <= 8
+
+
+def test_rejections_are_named_alike_in_every_order(spark):
+    texts = ["few", "again and again " * 50, "# " * 90, "ABC DEF " * 60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    names = [[r["rejected_by"] for r in quality.judge_quality(docs, rules).orderBy("doc_id").collect()]
+             for rules in (quality.RULES, quality.RULES[::-1], None)]
+    assert names[0] == names[1] == names[2] and None not in names[0]
+
+
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
