@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrace.operators.blocks import running_last_non_null, running_sum_before
+from shoptrace.functions.timecols import diff_micros
+from shoptrace.operators.blocks import least_after, running_last_non_null, running_sum_before
 from shoptrace.operators.history import distinct_history, latest_per_product
+from shoptrace.operators.metrics import exact_percentiles
 
 GROUP = ["run_id", "tid", "seller_id"]
 STATE = ["run_id", "seller_id", "product_id", "version"]
@@ -38,6 +40,12 @@ def distinct_items(carts: DataFrame) -> DataFrame:
     return carts.select(*CART_COLUMNS).distinct()
 
 
+def checkout_times(submitted: DataFrame) -> DataFrame:
+    """(run_id, tid, read_ts): the earliest submission of every customer session."""
+    return submitted.where((F.col("worker") == "customer") & (F.col("tx_type") == "CUSTOMER_SESSION")).groupBy(
+        "run_id", "tid").agg(F.min("ts").alias("read_ts"))
+
+
 def tracked_carts(carts: DataFrame, submitted: DataFrame) -> DataFrame:
     """Cart items whose checkout session was submitted (semi-join on run and tid)."""
     sessions = submitted.where(
@@ -202,3 +210,32 @@ def cart_divergences(carts: DataFrame, catalog: DataFrame, history: DataFrame, s
     )
     return x.select("run_id", "tid", "item_idx", "seller_id", "product_id", status.alias("status"),
                     cur_p.alias("current_price_cents"))
+
+
+def replication_lag(carts: DataFrame, history: DataFrame, catalog: DataFrame, submitted: DataFrame,
+                    replies: DataFrame) -> DataFrame:
+    """Per run, how many cart items showed a state that their seller had already changed, and
+    for how long it had been outdated when the cart was checked out.
+
+    An update takes effect when the seller's request is answered. When the state that an
+    update leaves is outdated depends on the later updates alone, so it is worked out once
+    per update; items only look it up. Items in a state that no update and no catalog row
+    had are left out.
+    """
+    product = ["run_id", "seller_id", "product_id"]
+    effects = replies.where(F.col("worker") == "seller").groupBy("run_id", "tid").agg(F.min("ts").alias("effect"))
+    updates = distinct_history(history).select(*STATE, "price_cents", "seq", "tid").join(effects, ["run_id", "tid"], "left")
+    states = least_after(updates, product, "seq", "effect", "outdated").groupBy(*STATE, "price_cents").agg(
+        F.max("seq").alias("own"), F.max_by("outdated", "seq").alias("outdated"))
+    first = updates.groupBy(*product).agg(F.min("effect").alias("first_effect"))
+    initial = catalog.select("seller_id", "product_id", "version", "price_cents", F.lit(True).alias("initial")).distinct()
+    items = distinct_items(carts).select(*STATE, "price_cents", "tid").join(checkout_times(submitted), ["run_id", "tid"])
+    items = items.join(states, [*STATE, "price_cents"], "left").join(
+        initial, ["seller_id", "product_id", "version", "price_cents"], "left").join(first, product, "left")
+    since = F.when(F.col("own").isNotNull(), F.col("outdated")).otherwise(F.col("first_effect"))
+    items = items.where("own is not null or initial").select(
+        "run_id", F.when(since < F.col("read_ts"), diff_micros(F.col("read_ts"), since)).alias("lag_us"))
+    lags = exact_percentiles(items.where("lag_us is not null"), ["run_id"], "lag_us", (0.5, 0.99))
+    counts = items.groupBy("run_id").agg(F.count(F.lit(1)).alias("items"), F.count("lag_us").alias("stale"))
+    return counts.join(lags, "run_id", "left").select(
+        "run_id", "items", "stale", *[(F.col(c) / F.lit(1000.0)).alias(f"{c}_ms") for c in ("p50", "p99", "max")])

@@ -36,8 +36,8 @@ def with_blocks(df: DataFrame, order: str, block_rows: int = BLOCK_ROWS) -> Data
     return df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_rows)).cast("bigint"))
 
 
-def _inner(keys: Sequence[str], order: str):
-    return Window.partitionBy(*keys, BLOCK).orderBy(order)
+def _inner(keys: Sequence[str], *order: str | Column):
+    return Window.partitionBy(*keys, BLOCK).orderBy(*order)
 
 
 def _across(keys: Sequence[str]):
@@ -84,13 +84,15 @@ def running_last_non_null(df: DataFrame, keys: Sequence[str], order: str, values
 
 
 def running_sum_before(df: DataFrame, keys: Sequence[str], order: str, expr: Column, out: str,
-                       block_rows: int = BLOCK_ROWS, last_order: int | None = None) -> DataFrame:
+                       block_rows: int = BLOCK_ROWS, last_order: int | None = None,
+                       ties: Sequence[str] = ()) -> DataFrame:
     """Adds ``out``: the sum of ``expr`` over the earlier rows by ``order`` within
-    ``keys`` (0 for a key's first row). ``last_order`` is as in ``running_last_non_null``."""
+    ``keys`` (0 for a key's first row). Rows with equal ``order`` follow each other by
+    ``ties``. ``last_order`` is as in ``running_last_non_null``."""
     single = last_order is not None and last_order < block_rows
     b = with_blocks(df, order, block_rows) if not single else df.withColumn(BLOCK, F.lit(0))
     b = b.withColumn("_x", expr.cast("bigint"))
-    before = _inner(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    before = _inner(keys, order, *ties).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_local", F.coalesce(F.sum("_x").over(before), F.lit(0)))
     if single:
         return b.withColumn(out, F.col("_local")).drop("_x", "_local", BLOCK)
@@ -103,6 +105,19 @@ def running_sum_before(df: DataFrame, keys: Sequence[str], order: str, expr: Col
         "_x", "_local", "_carry", BLOCK)
 
 
+def least_after(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Adds ``out``: the least ``value`` (nulls ignored) among the later rows by ``order``
+    within ``keys``, null where there is none."""
+    earlier = (Window.unboundedPreceding, -1)
+    b = with_blocks(df, order, block_rows)
+    b = b.withColumn("_local", F.min(value).over(_inner(keys, F.desc(order)).rowsBetween(*earlier)))
+    later_blocks = Window.partitionBy(*keys).orderBy(F.desc(BLOCK)).rowsBetween(*earlier)
+    carry = b.groupBy(*keys, BLOCK).agg(F.min(value).alias("_least")).withColumn(
+        "_carry", F.min("_least").over(later_blocks)).select(*keys, BLOCK, "_carry")
+    return b.join(carry, [*keys, BLOCK], "left").withColumn(out, F.least("_local", "_carry")).drop("_local", "_carry", BLOCK)
+
+
 def ranged_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
                        include_current: bool = True, partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the max of ``value`` (nulls ignored) over the rows before, and with

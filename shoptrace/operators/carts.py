@@ -12,6 +12,16 @@ from shoptrace.session import bounded_broadcast
 CLOSING = {"checkout": "checkout", "seal": "sealed"}
 
 
+def numbered_events(events: DataFrame) -> DataFrame:
+    """Cart events, repeated ones once, with the number of the cart they belong to."""
+    # Events sharing (run_id, customer_id, seq) are whole copies.
+    e = events.select("run_id", "customer_id", "seq", "ts", "action", "seller_id", "product_id",
+                      "quantity").distinct()
+    closes = F.col("action").isin(*CLOSING).cast("int")
+    e = running_sum_before(e, ["run_id", "customer_id"], "seq", closes, "_closed")
+    return e.withColumn("cart_no", (F.col("_closed") + 1).cast("int")).drop("_closed")
+
+
 def cart_sessions(events: DataFrame) -> DataFrame:
     """Rebuild carts from add, checkout and seal events.
 
@@ -21,13 +31,7 @@ def cart_sessions(events: DataFrame) -> DataFrame:
     running count is taken in bounded seq blocks, so one customer's events are
     never scanned by a single task.
     """
-    # Events sharing (run_id, customer_id, seq) are whole copies.
-    e = events.select("run_id", "customer_id", "seq", "ts", "action", "seller_id", "product_id",
-                      "quantity").distinct()
-    closes = F.col("action").isin(*CLOSING).cast("int")
-    e = running_sum_before(e, ["run_id", "customer_id"], "seq", closes, "_closed")
-    e = e.withColumn("cart_no", (F.col("_closed") + 1).cast("int"))
-    g = e.groupBy("run_id", "customer_id", "cart_no").agg(
+    g = numbered_events(events).groupBy("run_id", "customer_id", "cart_no").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.max_by("action", "seq").alias("_last_action"),
         F.count_if(F.col("action") == "add").alias("adds"),

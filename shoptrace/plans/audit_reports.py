@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrace.operators import audit, carts, history
+from shoptrace.operators import audit, carts, history, stock
 from shoptrace.sources.tables import Tables
 
 
@@ -71,6 +71,18 @@ def cart_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.cart_divergences(t.cart_snapshots, t.catalog_products, t.product_history, t.stock_levels)
 
 
+def replication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long carts went on showing products that their seller had already changed."""
+    t = Tables(spark, tables_dir)
+    return audit.replication_lag(t.cart_snapshots, t.product_history, t.catalog_products, t.tx_submitted, t.tx_replies)
+
+
+def expected_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each run's checkouts must leave in stock."""
+    t = Tables(spark, tables_dir)
+    return stock.expected_stock(t.cart_snapshots, t.tx_submitted, t.stock_levels)
+
+
 def cart_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.cart_sessions(Tables(spark, tables_dir).cart_events)
 
@@ -256,3 +268,48 @@ FROM reads r JOIN best b USING (run_id, customer_id, seq)
 LEFT JOIN h h2 ON h2.run_id = r.run_id AND h2.seller_id = r.seller_id AND h2.seq = b.as_of_seq
 LEFT JOIN cat c ON c.seller_id = r.seller_id AND c.product_id = r.product_id
 """
+
+_CHECKOUTS = """
+s AS (SELECT run_id, tid, min(ts) AS read_ts FROM tx_submitted
+      WHERE worker = 'customer' AND tx_type = 'CUSTOMER_SESSION' GROUP BY run_id, tid),
+i AS (SELECT DISTINCT ON (run_id, tid, item_idx) c.*, s.read_ts FROM cart_snapshots c JOIN s USING (run_id, tid))
+"""
+
+REPLICATION_LAG_SQL = "WITH " + _CHECKOUTS + """,
+e AS (SELECT run_id, tid, min(ts) AS effect FROM tx_replies WHERE worker = 'seller' GROUP BY run_id, tid),
+h AS (SELECT DISTINCT ON (run_id, seller_id, seq) h.*, e.effect FROM product_history h LEFT JOIN e USING (run_id, tid)),
+cat AS (SELECT DISTINCT seller_id, product_id, version, price_cents, 0 AS seq FROM catalog_products),
+own AS (
+  SELECT i.run_id, i.tid, i.item_idx, i.seller_id, i.product_id, i.read_ts, coalesce(max(h.seq), max(cat.seq)) AS own
+  FROM i LEFT JOIN h ON h.run_id = i.run_id AND h.seller_id = i.seller_id AND h.product_id = i.product_id
+                    AND h.version = i.version AND h.price_cents = i.price_cents
+  LEFT JOIN cat ON cat.seller_id = i.seller_id AND cat.product_id = i.product_id
+               AND cat.version = i.version AND cat.price_cents = i.price_cents
+  GROUP BY ALL),
+lag AS (
+  SELECT o.run_id, o.tid, o.item_idx, CAST(epoch_us(o.read_ts) - epoch_us(min(h.effect)) AS DOUBLE) / 1000 AS ms
+  FROM own o LEFT JOIN h ON h.run_id = o.run_id AND h.seller_id = o.seller_id AND h.product_id = o.product_id
+                        AND h.seq > o.own AND h.effect < o.read_ts
+  WHERE o.own IS NOT NULL GROUP BY o.run_id, o.tid, o.item_idx, o.read_ts)
+SELECT run_id, count(*) AS items, count(ms) AS stale, quantile_cont(ms, 0.5) AS p50_ms, quantile_cont(ms, 0.99) AS p99_ms,
+       max(ms) AS max_ms
+FROM lag GROUP BY run_id
+"""
+
+EXPECTED_STOCK_SQL = "WITH RECURSIVE " + _CHECKOUTS + """,
+st AS (SELECT DISTINCT ON (seller_id, product_id) * FROM stock_levels),
+q AS (SELECT i.run_id, i.seller_id, i.product_id, i.quantity, CAST(coalesce(st.qty_available, 0) AS BIGINT) AS available,
+             row_number() OVER (PARTITION BY i.run_id, i.seller_id, i.product_id ORDER BY i.read_ts, i.tid, i.item_idx) AS n
+      FROM i LEFT JOIN st ON st.seller_id = i.seller_id AND st.product_id = i.product_id),
+served AS (
+  SELECT run_id, seller_id, product_id, CAST(0 AS BIGINT) AS n, available, available AS remaining, CAST(0 AS BIGINT) AS refused
+  FROM q WHERE n = 1
+  UNION ALL
+  SELECT q.run_id, q.seller_id, q.product_id, q.n, q.available,
+         CASE WHEN q.quantity BETWEEN 1 AND v.remaining THEN v.remaining - q.quantity ELSE v.remaining END,
+         CASE WHEN q.quantity BETWEEN 1 AND v.remaining THEN v.refused ELSE v.refused + 1 END
+  FROM served v JOIN q ON q.run_id = v.run_id AND q.seller_id = v.seller_id AND q.product_id = v.product_id AND q.n = v.n + 1)
+SELECT run_id, seller_id, product_id, available, available - arg_max(remaining, n) AS confirmed,
+       arg_max(remaining, n) AS remaining, arg_max(refused, n) AS refused_items
+FROM served GROUP BY run_id, seller_id, product_id, available
+"""

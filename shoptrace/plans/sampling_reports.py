@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrace.operators import catalog, sampling
+from shoptrace.operators import catalog, sampling, workload_fit
 from shoptrace.schemas import SHOP_TABLES
 from shoptrace.sources.tables import Tables
 
@@ -93,3 +93,39 @@ def seller_catalog(spark: SparkSession, tables_dir: str, predicate: str | None =
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return catalog.table_counts({name: t[name] for name in SHOP_TABLES})
+
+
+def fit_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workload settings that would reproduce each logged run."""
+    t = Tables(spark, tables_dir)
+    return workload_fit.fit_workload(t.tx_submitted, t.cart_events, t.shop_sellers)
+
+
+# The exponent is searched among all multiples of 0.0001.
+FIT_WORKLOAD_SQL = """
+WITH r AS (SELECT run_id, worker, tid, arg_min(tx_type, ts) AS tx_type, arg_min(actor_id, ts) AS actor_id
+           FROM tx_submitted GROUP BY run_id, worker, tid),
+types AS (SELECT unnest(['CUSTOMER_SESSION', 'QUERY_DASHBOARD', 'PRICE_UPDATE', 'UPDATE_PRODUCT', 'UPDATE_DELIVERY']) AS tx_type,
+                 unnest([1, 2, 3, 4, 5]) AS pos),
+typed AS (SELECT r.run_id, t.pos FROM r JOIN types t USING (tx_type)),
+ranks AS (SELECT seller_id, row_number() OVER (ORDER BY seller_id) AS k FROM (SELECT DISTINCT seller_id FROM shop_sellers)),
+asked AS (SELECT run_id, count(*) AS n, sum(ln(k)) AS logs FROM r JOIN ranks ON actor_id = seller_id
+          WHERE worker = 'seller' GROUP BY run_id),
+norm AS (SELECT s, ln(sum(pow(k, -s))) AS h
+         FROM (SELECT CAST(i AS DOUBLE) / 10000 AS s FROM range(50001) x(i)), ranks GROUP BY s),
+e AS (SELECT DISTINCT ON (run_id, customer_id, seq) * FROM cart_events),
+c AS (SELECT *, coalesce(sum(CASE WHEN action IN ('checkout', 'seal') THEN 1 ELSE 0 END)
+                         OVER (PARTITION BY run_id, customer_id ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cart_no FROM e),
+sizes AS (SELECT run_id, count(DISTINCT (seller_id, product_id)) AS n FROM c
+          WHERE action = 'add' AND seller_id IS NOT NULL AND product_id IS NOT NULL GROUP BY run_id, customer_id, cart_no)
+SELECT run_id, 'transactionDistribution.' || t.tx_type AS setting,
+       100.0 * count(*) FILTER (WHERE typed.pos <= t.pos) / count(*) AS value
+FROM typed, types t GROUP BY run_id, t.tx_type
+UNION ALL SELECT run_id, 'sellerZipfian', arg_max(s, -s * logs - n * h) FROM asked, norm GROUP BY run_id
+UNION ALL SELECT run_id, 'maxNumberKeysToAddToCart', max(n) FROM sizes GROUP BY run_id
+UNION ALL SELECT run_id, 'minMaxQtyRange.min', min(quantity) FROM e WHERE action = 'add' AND quantity IS NOT NULL GROUP BY run_id
+UNION ALL SELECT run_id, 'minMaxQtyRange.max', max(quantity) FROM e WHERE action = 'add' AND quantity IS NOT NULL GROUP BY run_id
+UNION ALL SELECT run_id, 'checkoutProbability', 100.0 * count(*) FILTER (WHERE action = 'checkout') / count(*)
+FROM e WHERE action IN ('checkout', 'seal') GROUP BY run_id
+"""

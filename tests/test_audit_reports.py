@@ -9,6 +9,7 @@ import pytest
 
 from shoptrace.operators import audit
 from shoptrace.plans import audit_reports as A
+from shoptrace.plans import sampling_reports as S
 
 from .compare import assert_same, duckdb_result
 
@@ -25,6 +26,9 @@ CASES = [
     (A.cart_divergences, A.CART_DIVERGENCES_SQL),
     (A.overlapping_sessions, A.OVERLAPPING_SESSIONS_SQL),
     (A.products_as_of, A.PRODUCTS_AS_OF_SQL),
+    (A.replication_lag, A.REPLICATION_LAG_SQL),
+    (A.expected_stock, A.EXPECTED_STOCK_SQL),
+    (S.fit_workload, S.FIT_WORKLOAD_SQL),
 ]
 
 
