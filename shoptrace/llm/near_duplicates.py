@@ -46,6 +46,8 @@ LEADS = 2
 # Entries of the shingle frequency table. Shingles that share one look more common than
 # they are, which costs time but loses no pair.
 SHINGLE_SLOTS = 1 << 20
+# Parts into which the copies of one text are dealt.
+COPY_PARTS = 64
 # Texts whose sizes differ by less than about this share are in one size class.
 SIZE_STEP = 0.01
 
@@ -277,9 +279,11 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs = docs.where(F.col(key).isNotNull())
     sketches = cut_lineage(_sketches(docs, key, text, idf))
     alone = F.coalesce("digest", F.concat(F.lit("null "), F.col("id").cast("string")))
-    sketches = sketches.withColumn("digest", alone)
-    firsts = sketches.groupBy("digest").agg(F.min("id").alias("node"))
-    members = sketches.join(firsts, "digest").select("id", "node", "draws")
+    # equal texts are dealt by part, so that a text with very many copies is no single task
+    sketches = sketches.withColumn("digest", alone).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS)))
+    parts = sketches.groupBy("digest", "part").agg(F.min("id").alias("least"))
+    firsts = parts.join(parts.groupBy("digest").agg(F.min("least").alias("node")), "digest").select("digest", "part", "node")
+    members = sketches.join(firsts, ["digest", "part"]).select("id", "node", "draws")
     nodes = members.where("id = node").dropDuplicates(["id"]).where(F.exists("draws", lambda x: x != 0))
     bands = F.explode(F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
                                   lambda j: F.xxhash64(j, F.slice("draws", j * BAND + 1, BAND))))
