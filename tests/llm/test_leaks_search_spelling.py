@@ -129,9 +129,9 @@ def one_edit(a, b):
 
 @pytest.mark.parametrize("blocks", [1, 7])
 def test_variants_equal_comparison_of_all_words(spark, blocks):
-    rng = random.Random(3)
+    rng = random.Random(4)
     words = {"".join(rng.choices("abé", k=rng.randrange(1, 8))) for _ in range(400)} | {"aaaaaaaa", "a"}
-    n = {w: rng.choice([2, 3, 20, 31, 200, 2000, 30000]) for w in words}
+    n = {w: rng.choice([2, 3, 20, 31, 200, 2000, 30000]) for w in sorted(words)}
     near = {w: [v for v in words if one_edit(w, v)] for w in words}
     form = {}
     for w in words:
