@@ -35,6 +35,12 @@ def _type_array():
     return F.array(*[F.lit(t) for t in TX_TYPES])
 
 
+def _by_key(log: DataFrame) -> DataFrame:
+    """The log dealt by key before it is aggregated. Nearly every row has a key of its own, so
+    an aggregate before the shuffle would merge little and hold all keys of an input file."""
+    return log.repartition(*LOG_KEY)
+
+
 def first_submissions(submitted: DataFrame) -> DataFrame:
     """Earliest submitted row per key: run_id, worker, tid, ts, tx_type, actor_id.
 
@@ -42,6 +48,7 @@ def first_submissions(submitted: DataFrame) -> DataFrame:
     aggregation buffer is fixed-width and the plan uses a partial hash aggregate
     (no sort of the log). Copies share their timestamp and values, so ties are moot.
     """
+    submitted = _by_key(submitted)
     types = _type_array()
     code = F.array_position(types, F.col("tx_type")).cast("int")
     agg = submitted.groupBy(*LOG_KEY).agg(
@@ -55,7 +62,7 @@ def first_submissions(submitted: DataFrame) -> DataFrame:
 
 def first_replies(replies: DataFrame) -> DataFrame:
     """Earliest reply per key: run_id, worker, tid, ts."""
-    return replies.groupBy(*LOG_KEY).agg(F.min("ts").alias("ts"))
+    return _by_key(replies).groupBy(*LOG_KEY).agg(F.min("ts").alias("ts"))
 
 
 def merge_logs(**by_worker: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shoptrace.functions.fake import random_digits
-from shoptrace.operators import export, metrics
+from shoptrace.operators import export, logs, metrics
 from shoptrace.sources.csv_bundle import BUNDLE_FILES, MissingBundleFile, read_csv_bundle
 from shoptrace.streaming.common import read_sink
 
@@ -55,3 +55,11 @@ def test_digits_are_equally_likely(spark):
     digits = spark.range(20_000).select(F.explode(F.split(random_digits(1, "even", 10, F.col("id")), "")).alias("d"))
     counts = {r["d"]: r["count"] for r in digits.groupBy("d").count().collect()}
     assert set(counts) == set("0123456789") and all(abs(n - 20_000) < 800 for n in counts.values())
+
+
+def test_logs_are_dealt_by_key_before_any_aggregate(spark):
+    rows = spark.createDataFrame([(1, "seller", "7", "PRICE_UPDATE", 3, dt.datetime(2024, 1, 1))],
+                                 "run_id long, worker string, tid string, tx_type string, actor_id long, ts timestamp")
+    for first in (logs.first_submissions(rows), logs.first_replies(rows)):
+        plan = first._jdf.queryExecution().executedPlan().toString()  # from the result down to the scan
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
