@@ -63,3 +63,10 @@ def test_logs_are_dealt_by_key_before_any_aggregate(spark):
     for first in (logs.first_submissions(rows), logs.first_replies(rows)):
         plan = first._jdf.queryExecution().executedPlan().toString()  # from the result down to the scan
         assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_export_tasks_follow_the_size_of_the_data(spark, tmp_path):
+    rows = spark.range(200).select(F.col("id").alias("seller_id"), F.lit("name").alias("name"))
+    env = export.route_envelopes(rows, "seller", "http://receiver")
+    sent = export.export_rows(env, lambda records: [(200, "ok")] * len(records), str(tmp_path))
+    assert sent.count() == 200 and len(list((tmp_path / "receipts").glob("part-*"))) == 1
