@@ -298,7 +298,8 @@ def _open_per_second(lat: DataFrame, runs: DataFrame, by: list[str]) -> DataFram
         F.struct(F.col("end_ts").alias("t"), F.lit(-1).alias("d")))).alias("e")).select(*keys, "e.*")
     ev = ev.join(r.select("run_id", "start_ts"), "run_id")
     ev = ev.withColumn("off", diff_micros(F.col("t"), F.col("start_ts")))
-    inst = ev.groupBy(*keys, "off").agg(F.sum("d").alias("d")).withColumn(
+    # Most instants are distinct: dealt out first, no task holds those of a whole input partition.
+    inst = ev.repartition(*keys, "off").groupBy(*keys, "off").agg(F.sum("d").alias("d")).withColumn(
         "second", F.floor(F.col("off") / 1_000_000).cast("bigint"))
     inside = Window.partitionBy(*keys, "second").orderBy("off").rowsBetween(Window.unboundedPreceding, 0)
     first = F.col("off") == F.col("second") * 1_000_000
