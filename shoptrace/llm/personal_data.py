@@ -10,7 +10,7 @@ such as a phone number without its country code, are found by a model:
 3. a proposal is taken if its score passes a threshold, calibrated on held-out
    proposals to ``PRECISION``.
 
-The trees learn from a bounded sample of the corpus itself. Exact formats need no model, so
+The trees learn from every document of the corpus itself. Exact formats need no model, so
 positive cases are exact ones rewritten: phone and card numbers without country code or with
 other separators, addresses with accented letters in their domain. Addresses cut short to a
 login at a host are negative cases. The fitted trees become one SQL expression, so scoring
@@ -26,7 +26,7 @@ from operator import or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrace.llm.columns import let, span_list
@@ -49,9 +49,6 @@ GENERATORS = {
 }
 CONTEXT_WORDS = r"(?i)(tel|phone|call|mobile|fax|card|visa|account|mail|contact|ip|host|server)\W*$"
 CONTEXT_CHARS = 20
-# Documents from which proposals are taken for training, and proposals kept of them.
-TRAINING_DOCS = 20_000
-TRAINING_ROWS = 20_000
 PRECISION = 0.98
 
 
@@ -208,37 +205,48 @@ def _shape(value: Column) -> Column:
         F.regexp_replace(value, "[0-9]", "9"))
 
 
-def fit_span_model(docs: DataFrame, text: str = "text", docs_limit: int = TRAINING_DOCS,
-                   rows_limit: int = TRAINING_ROWS, precision: float = PRECISION, seed: int = 5) -> SpanModel | None:
-    """Trains on proposals from about ``docs_limit`` documents, at most ``rows_limit``
-    found there and as many rewritten.
-
-    Half of them fit the trees, half set each generator's threshold. Returns None if
-    the sample lacks positive or negative cases; then only exact formats are found."""
-    total = docs.count()
-    if not total:
-        return None
-    some = docs.select(F.col(text).alias("t")).sample(min(1.0, docs_limit / total), seed).where(
-        F.col("t").rlike("[0-9@]"))
-    found = some.select(exact_spans(F.col("t")).alias("exact"), F.explode(proposals(F.col("t"))).alias("p"))
-    # the same rows in every run, whichever arrive first
-    some_rows = lambda df: df.orderBy(F.xxhash64("of", "features"), "features").limit(rows_limit)
-    cases = some_rows(found.where(~F.exists("exact", lambda e: _overlap(e, F.col("p")))).select(
+def span_cases(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All cases that ``docs`` hold for the model: proposals outside exact spans (label 0) and
+    exact spans rewritten (label 1, or 0 for logins at a host).
+
+    Equal cases are one row with their number ``n``, so their rows stay few in a large corpus.
+    ``fits`` tells the half that fits the trees from the one that sets the thresholds."""
+    def holding(patterns: list[str]) -> DataFrame:
+        """Texts with a match; the others, nearly all, give no case and are not taken apart."""
+        some = docs.select(F.col(text).alias("t")).where(F.col("t").rlike("[0-9@]"))
+        return some.where(reduce(or_, [F.col("t").rlike(p) for p in patterns]))
+
+    found = holding([*GENERATORS.values()]).select(
+        exact_spans(F.col("t")).alias("exact"), F.explode(proposals(F.col("t"))).alias("p"))
+
+    def counted(cases: DataFrame, made: bool) -> DataFrame:
+        return cases.groupBy("kind", "features", "shape", "label", (F.xxhash64("of") % 2 == 0).alias("fits")).agg(
+            F.count("*").alias("n")).withColumn("made", F.lit(made))
+
+    cases = counted(found.where(~F.exists("exact", lambda e: _overlap(e, F.col("p")))).select(
         "p.kind", "p.features", F.col("p.value").alias("of"), _shape(F.col("p.value")).alias("shape"),
-        F.lit(0.0).alias("label")))
-    rewritten = some_rows(_rewritten_cases(some))
+        F.lit(0.0).alias("label")), False).unionByName(counted(
+            _rewritten_cases(holding([PATTERNS[k] for k in ("phone", "card", "email")])), True))
     # what is written like a positive case may be personal data itself, so it is no negative case
-    cases = cases.join(rewritten.where("label = 1").select("shape").distinct(), "shape", "left_anti").unionByName(rewritten)
-    rows = cases.select("kind", "features", "label", (F.xxhash64("of") % 2 == 0).alias("fits")).persist()
+    cases = cases.withColumn("positive", F.max("label").over(Window.partitionBy("shape")) == 1)
+    return cases.where("made or not positive").groupBy("kind", "features", "label", "fits").agg(F.sum("n").alias("n"))
+
+
+def fit_span_model(docs: DataFrame, text: str = "text", precision: float = PRECISION, seed: int = 5) -> SpanModel | None:
+    """Trains on the cases of all documents: half of them fit the trees, half set each
+    generator's threshold. Returns None if there are no positive or no negative cases; then
+    only exact formats are found."""
+    # equal cases are counted, so a few partitions hold them all
+    rows = span_cases(docs, text).coalesce(8).persist()
     try:
-        fits = rows.where("fits").select("label", array_to_vector("features").alias("features"))
+        fits = rows.where("fits").select("label", F.col("n").cast("double").alias("n"), array_to_vector("features").alias("features"))
         if fits.select("label").distinct().count() < 2:
             return None
-        fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=seed).fit(fits)
+        fitted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=seed, weightCol="n").fit(fits)
         trees = tuple((float(w), t.toDebugString) for w, t in zip(fitted.treeWeights, fitted.trees))
         model = SpanModel(trees, {})
         held = rows.where("not fits").groupBy("kind", F.round(model.score(F.col("features")), 3).alias("score")).agg(
-            F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect()
+            F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
     finally:
         rows.unpersist()
     thresholds = {}

@@ -155,6 +155,15 @@ def test_model_finds_held_out_numbers_without_country_code(spark):
     assert found[1] >= 190 and found[2] >= 190 and found[3] + found[4] <= 8
 
 
+def test_model_learns_from_every_document(spark):
+    # numbers are made up for the test
+    docs = spark.range(45_000).select(F.concat(F.lit("order "), F.lpad(F.col("id").cast("string"), 14, "7"), F.lit(" sent")).alias("text"))
+    phone = spark.createDataFrame([("call +1 (415) 555-0100 now",)], "text string")
+    cases = personal_data.span_cases(docs.unionByName(phone)).groupBy("label").agg(F.sum("n").alias("n")).collect()
+    found = {r["label"]: r["n"] for r in cases}
+    assert found[0.0] == 45_000 and found[1.0] > 0
+
+
 def test_model_finds_held_out_addresses_with_accents(spark):
     # names and addresses are made up for the test
     rng = random.Random(10)
