@@ -11,13 +11,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrace.functions.timecols import micros
 from shoptrace.streaming.common import read_sink, run_available, start_available
 
+# Keys are dealt to this many states. A checkpoint can only be continued with the same number.
+STATE_GROUPS = 1024
+
+
+def state_group(*keys: str) -> Column:
+    """The number of the state that a key belongs to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(STATE_GROUPS)).alias("state_group")
+
+
 PRODUCT = ["run_id", "seller_id", "product_id"]
 PRODUCT_OUT = ("run_id bigint, seller_id bigint, product_id bigint, version string, price_cents bigint, "
                "last_seq bigint, updates bigint")
@@ -95,57 +104,94 @@ def read_product_state(spark: SparkSession, path: str) -> DataFrame:
 
 CART_OUT = ("run_id bigint, customer_id bigint, cart_no int, first_seq bigint, last_seq bigint, status string, "
             "adds bigint, quantity bigint")
-# Events of the open cart in seq order. ``action`` is 0 for add, 1 for checkout, 2 for seal and 3 for others.
-CART_STATE = ("seq array<bigint>, ts array<bigint>, action array<bigint>, quantity array<bigint>, "
-              "closed_upto bigint, cart_no int")
-_EVENT = ["seq", "ts_us", "code", "quantity"]
+# Eight bytes for every value of the rows kept, column by column in the order of _EVENT.
+CART_STATE = "events binary"
+_EVENT = ["run_id", "customer_id", "seq", "ts_us", "code", "quantity"]
+ADD, CHECKOUT, SEAL, OTHER = range(4)
+# The last closed cart of a customer: ``seq`` of its closing event, and the cart's number as ``quantity``.
+CLOSED = 4
 
 
 def _cart_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    *kept, closed_upto, cart_no = state.get if state.exists else ([], [], [], [], 0, 0)
-    parts = [np.array(kept, np.int64)]
+    parts = [np.frombuffer(state.get[0], np.int64).reshape(len(_EVENT), -1)] if state.exists else []
     if not state.hasTimedOut:
         parts += [rows[_EVENT].to_numpy(np.int64).T for rows in batches]
-    events = np.concatenate(parts, axis=1)
-    # np.unique sorts by seq and keeps the first of equal ones
-    events = events[:, np.unique(events[0], return_index=True)[1]]
-    events = events[:, events[0] > closed_upto]
-    seq, ts, action, quantity = events
-    watermark = state.getCurrentWatermarkMs()
-    closing = np.flatnonzero((action == 1) | (action == 2))
-    open_from = np.flatnonzero(ts[closing] > watermark * 1000)
-    final = closing[:open_from[0]] if len(open_from) else closing
-    if len(final):
-        start, end = np.concatenate([[0], final[:-1] + 1]), final[-1] + 1
-        added = action[:end] == 0
-        yield pd.DataFrame({
-            "run_id": key[0], "customer_id": key[1], "cart_no": np.arange(cart_no + 1, cart_no + 1 + len(final), dtype=np.int32),
-            "first_seq": seq[start], "last_seq": seq[final],
-            "status": np.where(action[final] == 1, "checkout", "sealed"),
-            "adds": np.add.reduceat(added.astype(np.int64), start),
-            "quantity": np.add.reduceat(np.where(added, quantity[:end], 0), start)})
-        cart_no, closed_upto = cart_no + len(final), int(seq[final[-1]])
-        events = events[:, end:]
-    state.update((*[v.tolist() for v in events], closed_upto, cart_no))
-    if len(closing) > len(final):
-        # the next cart is final once the watermark passes its closing event
-        state.setTimeoutTimestamp(int(max(ts[closing[len(final)]] // 1000, watermark)) + 1)
+    events, carts, waiting_us = close_carts(np.concatenate(parts, axis=1), state.getCurrentWatermarkMs() * 1000)
+    if len(carts):
+        yield carts
+    state.update((events.tobytes(),))
+    if waiting_us is not None:
+        # more carts are final once the watermark passes the next closing event
+        state.setTimeoutTimestamp(int(max(waiting_us // 1000, state.getCurrentWatermarkMs())) + 1)
+
+
+def close_carts(events: np.ndarray, watermark_us: int) -> tuple[np.ndarray, pd.DataFrame, int | None]:
+    """Closes the carts of many customers. ``events`` has the rows of ``_EVENT``, kept ones first.
+
+    Returns the events to keep, the closed carts, and the earliest closing event that the
+    watermark has not passed.
+    """
+    run, customer, seq = events[:3]
+    events = events[:, np.lexsort((seq, customer, run))]
+    same = (events[:2, 1:] == events[:2, :-1]).all(axis=0)
+    repeated = same & (events[2, 1:] == events[2, :-1])
+    events = events[:, np.concatenate([[True], ~repeated])]
+
+    def first_rows() -> np.ndarray:
+        """For every event the place of its customer's first one."""
+        new = np.concatenate([[True], (events[:2, 1:] != events[:2, :-1]).any(axis=0)])
+        return np.flatnonzero(new)[np.cumsum(new) - 1]
+
+    # Events up to a customer's last closed cart are copies that came late.
+    start, place = first_rows(), np.arange(events.shape[1])
+    closed_at = np.zeros(len(place), np.int64)
+    closed = np.flatnonzero(events[4] == CLOSED)
+    closed_at[start[closed]] = closed
+    events = events[:, place >= closed_at[start]]
+
+    start, place = first_rows(), np.arange(events.shape[1])
+    run, customer, seq, ts, action, quantity = events
+    closing = (action == CHECKOUT) | (action == SEAL)
+    waiting = closing & (ts > watermark_us)
+    # A cart is final when no closing event of its customer up to its own is waiting.
+    waiting_before = np.concatenate([[0], np.cumsum(waiting)])
+    last = np.flatnonzero(closing & (waiting_before[place + 1] == waiting_before[start]))
+    had_closed = action[start] == CLOSED
+    follows = np.concatenate([[False], start[last][1:] == start[last][:-1]])[:len(last)]
+    first = np.where(follows, np.concatenate([[0], last[:-1] + 1])[:len(last)], (start + had_closed)[last])
+    nth = np.arange(len(last)) - np.maximum.accumulate(np.where(follows, 0, np.arange(len(last))))
+    number = np.where(had_closed, quantity[start], 0)[last] + nth + 1
+
+    def total(values: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(np.where(action == ADD, values, 0))])
+        return sums[last + 1] - sums[first]
+
+    carts = pd.DataFrame({
+        "run_id": run[last], "customer_id": customer[last], "cart_no": number.astype(np.int32), "first_seq": seq[first],
+        "last_seq": seq[last], "status": np.where(action[last] == CHECKOUT, "checkout", "sealed"),
+        "adds": total(np.ones_like(quantity)), "quantity": total(quantity)})
+    kept_from = start.copy()
+    kept_from[start[last]] = last  # the last of a customer's carts stays
+    kept = events.copy()
+    kept[4, last], kept[5, last] = CLOSED, number
+    return kept[:, place >= kept_from[start]], carts, ts[waiting].min() if waiting.any() else None
 
 
 def stream_carts(events: DataFrame, out_dir: str, lateness: str = "1 minute") -> str:
     """Hold each customer's open cart and emit it once a checkout or seal closes it.
 
     A closing event is final once the watermark passes its time (events arrive at most
-    ``lateness`` late), so every earlier event of its cart has arrived. The state of a
-    customer holds only the events of the cart that is still open; they are sorted once per
-    micro-batch that brings new ones.
+    ``lateness`` late), so every earlier event of its cart has arrived. The state holds, for
+    each customer, the events of the cart that is still open and the end of the last closed one.
+    Customers share ``STATE_GROUPS`` states, since a call of Python costs more than a cart.
     """
-    code = F.when(F.col("action") == "add", 0).when(F.col("action") == "checkout", 1).when(
-        F.col("action") == "seal", 2).otherwise(3)
+    code = F.when(F.col("action") == "add", ADD).when(F.col("action") == "checkout", CHECKOUT).when(
+        F.col("action") == "seal", SEAL).otherwise(OTHER)
     ev = events.withWatermark("ts", lateness).select(
         "run_id", "customer_id", "seq", micros(F.col("ts")).alias("ts_us"), code.cast("bigint").alias("code"),
-        F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("quantity"), "ts")
-    out = ev.groupBy("run_id", "customer_id").applyInPandasWithState(
+        F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("quantity"), "ts",
+        state_group("run_id", "customer_id"))
+    out = ev.groupBy("state_group").applyInPandasWithState(
         _cart_step, CART_OUT, CART_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     run_available(start_available(out.writeStream.format("parquet").outputMode("append")
                                   .option("checkpointLocation", f"{out_dir}/_ck/carts"), f"{out_dir}/carts"))

@@ -143,6 +143,33 @@ def test_carts_are_emitted_once_when_closed(spark, tmp_path, replay):
     assert rows == [(1, 5, 1, 1, 2, "checkout", 1, 3), (1, 5, 2, 3, 5, "sealed", 2, 3), (1, 5, 3, 6, 6, "checkout", 0, 0)]
 
 
+def test_carts_of_many_customers_are_closed_together():
+    rng = random.Random(3)
+    rows = [(run, customer, seq, 10 * seq, rng.randrange(4), rng.randrange(9))
+            for run in (1, 2) for customer in range(1, 9) for seq in range(1, rng.randrange(2, 20))]
+    expected = []
+    for run, customer in {r[:2] for r in rows}:
+        adds, number = [], 1
+        first = None
+        for *_, seq, _, code, quantity in (r for r in rows if r[:2] == (run, customer)):
+            first = first or seq
+            adds += [quantity] * (code == state.ADD)
+            if code in (state.CHECKOUT, state.SEAL):
+                expected.append((run, customer, number, first, seq, "checkout" if code == state.CHECKOUT else "sealed",
+                                 len(adds), sum(adds)))
+                adds, number, first = [], number + 1, None
+
+    arrived = sorted(rows + rows[::5], key=lambda r: r[3] + rng.randrange(15))
+    kept, found = np.zeros((6, 0), np.int64), []
+    for i in range(0, len(arrived), 20):
+        watermark = max(r[3] for r in arrived[:i + 20]) - 16
+        kept, closed, _ = state.close_carts(np.concatenate([kept, np.array(arrived[i:i + 20]).T], axis=1), watermark)
+        found += closed.itertuples(index=False, name=None)
+    kept, closed, waiting = state.close_carts(kept, 10_000)
+    found += closed.itertuples(index=False, name=None)
+    assert sorted(found) == sorted(expected) and waiting is None
+
+
 @pytest.mark.parametrize("replay", [False, True])
 def test_marks_are_routed_and_counted_once(spark, tmp_path, replay):
     def mark(offset, tid, status, s):
