@@ -1,8 +1,8 @@
 """Keyed state over streams: each product's current state, and open carts that are
 emitted when a checkout or seal closes them.
 
-Both keep one small state per key as sorted arrays, and handle all of a key's new rows of
-a micro-batch together, with numpy.
+Keys share a fixed number of states, and all new rows of a state's keys in a micro-batch are
+handled together, with numpy and pandas.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ def state_group(*keys: str) -> Column:
 PRODUCT = ["run_id", "seller_id", "product_id"]
 PRODUCT_OUT = ("run_id bigint, seller_id bigint, product_id bigint, version string, price_cents bigint, "
                "last_seq bigint, updates bigint")
-# Sequence numbers seen, as ranges [first, last], and the latest row of every product.
-PRODUCT_STATE = ("first array<bigint>, last array<bigint>, product_id array<bigint>, version array<string>, "
-                 "price_cents array<bigint>, last_seq array<bigint>, updates array<bigint>")
+_SEEN = ["run_id", "seller_id", "first", "last"]
+_LATEST = [*PRODUCT, "price_cents", "last_seq", "updates"]
+# Sequence numbers seen, as ranges [first, last] of each seller, and the latest row of every
+# product: eight bytes for every number, column by column, and the versions.
+PRODUCT_STATE = "seen binary, latest binary, version array<string>"
 
 
 def add_to_ranges(first: np.ndarray, last: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,45 +46,67 @@ def add_to_ranges(first: np.ndarray, last: np.ndarray, new: np.ndarray) -> tuple
     return first[np.concatenate([[True], gap])], last[np.concatenate([gap, [True]])]
 
 
+def _table(values: bytes, columns: list[str]) -> pd.DataFrame:
+    return pd.DataFrame(np.frombuffer(values, np.int64).reshape(len(columns), -1).T, columns=columns)
+
+
+def _bytes(table: pd.DataFrame) -> bytes:
+    return table.to_numpy(np.int64).T.tobytes()
+
+
 def _product_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    kept = state.get if state.exists else [[] for _ in range(7)]
-    first, last = (np.array(v, np.int64) for v in kept[:2])
-    products = {p: (s, v, c, n) for p, v, c, s, n in zip(*kept[2:])}
-    changed = set()
-    for rows in batches:
-        rows = rows.drop_duplicates("seq")
-        seq = rows["seq"].to_numpy(np.int64)
-        place = np.searchsorted(first, seq, "right") - 1
-        seen = (place >= 0) & (seq <= last[place]) if len(first) else np.zeros(len(seq), bool)
-        rows = rows[~seen]
-        if not len(rows):
-            continue
-        first, last = add_to_ranges(first, last, seq[~seen])
-        counts = rows["product_id"].value_counts()
-        for r in rows.sort_values("seq").drop_duplicates("product_id", keep="last").itertuples():
-            old = products.get(r.product_id, (-1, None, None, 0))
-            latest = (r.seq, r.version, r.price_cents) if r.seq > old[0] else old[:3]
-            products[r.product_id] = (*latest, old[3] + int(counts[r.product_id]))
-            changed.add(r.product_id)
-    state.update((first.tolist(), last.tolist(), *[list(map(int, products))], [p[1] for p in products.values()],
-                  [int(p[2]) for p in products.values()], [int(p[0]) for p in products.values()],
-                  [int(p[3]) for p in products.values()]))
-    if changed:
-        yield pd.DataFrame([(*key, p, v, c, s, n) for p in changed for s, v, c, n in [products[p]]],
-                           columns=[*PRODUCT, "version", "price_cents", "last_seq", "updates"])
+    seen, latest, version = state.get if state.exists else (b"", b"", [])
+    seen, changed, latest = update_products(pd.concat(batches), _table(seen, _SEEN),
+                                            _table(latest, _LATEST).assign(version=list(version)))
+    state.update((_bytes(seen), _bytes(latest[_LATEST]), latest["version"].tolist()))
+    if len(changed):
+        yield changed[[*PRODUCT, "version", "price_cents", "last_seq", "updates"]]
+
+
+def update_products(rows: pd.DataFrame, seen: pd.DataFrame, latest: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, pd.DataFrame]:
+    """Adds history rows of many sellers to the ranges ``seen`` and to the ``latest`` row of each
+    product. Returns both, with the changed products between them."""
+    seller = ["run_id", "seller_id"]
+    rows = rows.drop_duplicates([*seller, "seq"])
+    # All sellers share one line of numbers, each with a stretch of its own that touches no other.
+    owner = pd.concat([seen[seller], rows[seller]]).groupby(seller).ngroup().to_numpy(np.int64)
+    low = min([*seen["first"], *rows["seq"]])
+    stretch = max([*seen["last"], *rows["seq"]]) - low + 2
+    shift = owner * stretch - low
+    first, last = (seen[c].to_numpy() + shift[:len(seen)] for c in ("first", "last"))
+    number = rows["seq"].to_numpy(np.int64) + shift[len(seen):]
+    order = np.argsort(first)
+    first, last = first[order], last[order]
+    place = np.searchsorted(first, number, "right") - 1
+    new = (place < 0) | (number > last[place]) if len(first) else np.ones(len(number), bool)
+    if not new.any():
+        return seen, latest[:0], latest
+    first, last = add_to_ranges(first, last, number[new])
+    names = pd.concat([seen[seller], rows[seller]]).to_numpy(np.int64)[np.unique(owner, return_index=True)[1]]
+    run, who = names[first // stretch].T
+    back = first // stretch * stretch - low
+    seen = pd.DataFrame({"run_id": run, "seller_id": who, "first": first - back, "last": last - back})
+
+    rows = rows[new].rename(columns={"seq": "last_seq"}).assign(updates=1, changed=True)
+    both = pd.concat([latest.assign(changed=False), rows[[*_LATEST, "version", "changed"]]]).sort_values("last_seq")
+    product = both.groupby(PRODUCT)
+    both = both.assign(updates=product["updates"].transform("sum"), changed=product["changed"].transform("any"))
+    both = both.drop_duplicates(PRODUCT, keep="last")
+    return seen, both[both["changed"]], both.drop(columns="changed")
 
 
 def stream_product_state(history: DataFrame, out_dir: str) -> str:
     """Current state per product from a stream of history rows (any arrival order).
 
     ``seq`` numbers the updates of a seller without gaps, so the numbers seen merge into few
-    ranges and repeated rows count once however late they come. The state of a seller is
-    these ranges and one row per product, whatever the number of updates. Each micro-batch
+    ranges and repeated rows count once however late they come. The state has these ranges for
+    each seller and one row per product, whatever the number of updates. Sellers share
+    ``STATE_GROUPS`` states, since a call of Python costs more than an update. Each micro-batch
     writes the changed products to a folder of its own; a replay after a restart writes the
     same folder again.
     """
-    rows = history.select(*PRODUCT, "seq", "version", "price_cents")
-    cur = rows.groupBy("run_id", "seller_id").applyInPandasWithState(
+    rows = history.select(*PRODUCT, "seq", "version", "price_cents", state_group("run_id", "seller_id"))
+    cur = rows.groupBy("state_group").applyInPandasWithState(
         _product_step, PRODUCT_OUT, PRODUCT_STATE, "update", GroupStateTimeout.NoTimeout)
     path = f"{out_dir}/product_state"
 

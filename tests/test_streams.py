@@ -11,6 +11,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shoptrace.plans import stream_jobs
@@ -113,6 +114,22 @@ def test_products_count_repeated_updates_once(spark, tmp_path, replay):
     assert found == expected
 
 
+def test_updates_of_many_sellers_are_counted_together():
+    rng = random.Random(4)
+    rows = pd.DataFrame([(run, seller, rng.randrange(1, 4), seq, str(seq // 5), seq) for run in (1, 2) for seller in range(1, 9)
+                         for seq in range(1, 30)], columns=[*state.PRODUCT, "seq", "version", "price_cents"])
+    arrived = pd.concat([rows, rows[::4]]).sample(frac=1, random_state=5)
+    seen = pd.DataFrame(columns=state._SEEN, dtype="int64")
+    latest = pd.DataFrame(columns=state._LATEST, dtype="int64").assign(version=[])
+    for i in range(0, len(arrived), 50):
+        seen, _, latest = state.update_products(arrived[i:i + 50], seen, latest)
+    assert sorted(seen.itertuples(index=False, name=None)) == [(run, seller, 1, 29) for run in (1, 2) for seller in range(1, 9)]
+    own = rows.groupby(state.PRODUCT)
+    expected = own.last().assign(updates=own.size())
+    found = latest.set_index(state.PRODUCT).rename(columns={"last_seq": "seq"}).sort_index()[expected.columns]
+    assert found.astype(str).equals(expected.astype(str))
+
+
 def test_ranges_hold_exactly_the_numbers_added():
     rng = random.Random(2)
     first = last = np.zeros(0, np.int64)
