@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrace.functions.fake import random_digits
 from shoptrace.operators import export, logs, metrics
+from shoptrace.session import apply_defaults
 from shoptrace.sources.csv_bundle import BUNDLE_FILES, MissingBundleFile, read_csv_bundle
 from shoptrace.streaming.common import read_sink
 
@@ -70,3 +72,12 @@ def test_export_tasks_follow_the_size_of_the_data(spark, tmp_path):
     env = export.route_envelopes(rows, "seller", "http://receiver")
     sent = export.export_rows(env, lambda records: [(200, "ok")] * len(records), str(tmp_path))
     assert sent.count() == 200 and len(list((tmp_path / "receipts").glob("part-*"))) == 1
+
+
+def test_logs_are_dealt_to_more_partitions_than_the_session_asks_for(spark):
+    session = apply_defaults(spark.newSession())
+    rows = session.createDataFrame([(1, "seller", "7", dt.datetime(2024, 1, 1))], "run_id long, worker string, tid string, ts timestamp")
+    plan = logs.first_replies(rows)._jdf.queryExecution().executedPlan().toString()
+    dealt = int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan).group(1))
+    assert dealt > 10 * int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert logs.first_replies(rows).rdd.getNumPartitions() == 1
