@@ -49,12 +49,16 @@ def gen_sellers(spark: SparkSession, n_products: int, per_seller: int = 10, seed
 def gen_products(spark: SparkSession, n_products: int, per_seller: int = 10, seed: int = 0) -> DataFrame:
     """Sellers filled in order, per_seller products each, the last taking the rest.
     product_id restarts at 1 per seller; price 0.00-99.99, freight 0.00-9.99."""
-    k = ["seller_id", "product_id"]
     df = spark.range(0, n_products).select(
         (F.col("id") / per_seller).cast("bigint").alias("_s"), (F.col("id") % per_seller + 1).alias("product_id"))
-    df = df.select((F.col("_s") + 1).alias("seller_id"), "product_id")
-    df = df.select(
-        "seller_id", "product_id",
+    return _conform(product_columns(df.select((F.col("_s") + 1).alias("seller_id"), "product_id"), seed), "catalog_products")
+
+
+def product_columns(df: DataFrame, seed: int = 0) -> DataFrame:
+    """Adds synthesized product fields to rows holding ``seller_id`` and ``product_id``."""
+    k = ["seller_id", "product_id"]
+    return df.select(
+        "*",
         F.initcap(fake.sentence(seed, "product_name", 2, *k)).alias("name"),
         fake.random_string(seed, "sku", 16, fake.ALNUM, *k).alias("sku"),
         fake.pick(seed, "category", fake.CATEGORIES, *k).alias("category"),
@@ -64,7 +68,6 @@ def gen_products(spark: SparkSession, n_products: int, per_seller: int = 10, see
         F.lit("0").alias("version"),
         F.lit("approved").alias("status"),
     )
-    return _conform(df, "catalog_products")
 
 
 def gen_stock(products: DataFrame, qty: int = 100_000, seed: int = 0) -> DataFrame:

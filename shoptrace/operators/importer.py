@@ -25,10 +25,10 @@ def _keyed(df: DataFrame, key: str, zip_col: str, city_col: str, state_col: str)
     return number_rows(first, ["key"], name="new_id")
 
 
-def seller_products(items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Distinct (seller, product, price) of order items whose seller exists."""
+def seller_products(items: DataFrame, sellers: DataFrame, prices: bool = True) -> DataFrame:
+    """Distinct (seller, product, price) of order items whose seller exists, or without the price."""
     return items.join(sellers.select("seller_id").distinct(), "seller_id").select(
-        "seller_id", "product_id", "price").distinct()
+        "seller_id", "product_id", *["price"] * prices).distinct()
 
 
 def import_catalog(bundle: dict[str, DataFrame]) -> DataFrame:
@@ -37,8 +37,8 @@ def import_catalog(bundle: dict[str, DataFrame]) -> DataFrame:
     sellers = _keyed(bundle["sellers"], "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
     prods = bundle["products"].groupBy(F.col("product_id").alias("product_key")).agg(
         F.first("product_category_name", ignorenulls=True).alias("category"))
-    pairs = seller_products(bundle["order_items"], bundle["sellers"]).select(
-        F.col("seller_id").alias("seller_key"), F.col("product_id").alias("product_key")).distinct()
+    pairs = seller_products(bundle["order_items"], bundle["sellers"], prices=False).select(
+        F.col("seller_id").alias("seller_key"), F.col("product_id").alias("product_key"))
     pairs = pairs.join(prods, "product_key")
     pairs = pairs.join(sellers.select(F.col("key").alias("seller_key"), F.col("new_id").alias("seller_id"),
                                       F.col("city").alias("seller_city"), F.col("state").alias("seller_state")),
@@ -70,17 +70,14 @@ def import_customers(bundle: dict[str, DataFrame], seed: int = 0) -> DataFrame:
 def import_products(catalog: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Products (real category, synthesized rest) and one stock row per product.
 
-    Synthesized attributes are generated for positions 1..n (one product per
-    position) and attached by the product's rank in (seller_id, product_id) order.
+    Synthesized attributes are drawn for the product's rank in (seller_id, product_id)
+    order, in the row itself.
     """
-    spark = catalog.sparkSession
-    numbered = number_rows(catalog.select("seller_id", "product_id", "category"), ["seller_id", "product_id"],
-                           name="_k")
-    n = numbered.count()
-    gen = generate.gen_products(spark, max(n, 1), 1, seed)
-    gen = gen.select(F.col("seller_id").alias("_k"),
-                     *[c for c in gen.columns if c not in ("seller_id", "product_id", "category")])
-    products = generate._conform(numbered.join(gen, "_k").drop("_k"), "catalog_products")
+    own = ["seller_id", "product_id", "category"]
+    numbered = number_rows(catalog.select(*own), ["seller_id", "product_id"], name="_k")
+    drawn = generate.product_columns(numbered.select(
+        F.col("_k").alias("seller_id"), F.lit(1).cast("bigint").alias("product_id"), F.struct(*own).alias("_own")), seed)
+    products = generate._conform(drawn.withColumns({c: F.col("_own")[c] for c in own}), "catalog_products")
     return products, generate.gen_stock(products, seed=seed)
 
 

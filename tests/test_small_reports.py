@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrace.operators import audit, catalog, history, importer, logs, metrics, report, sampling
+from shoptrace.operators import audit, catalog, generate, history, importer, logs, metrics, report, sampling
 from shoptrace.schemas import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc)
@@ -179,3 +179,18 @@ def test_missed_updates_across_blocks_of_a_long_history(spark):
     assert rows(audit.missed_updates(carts, updates)) == [(1, "t", 1, 0, 40_000), (1, "t", 1, 0, 70_000)]
     assert rows(audit.replication_anomalies(carts, updates)) == [(1, "t", 1, 0, 40_000, 1), (1, "t", 1, 0, 70_000, 1)]
     assert rows(audit.anomaly_counts(carts, updates, spark.range(1, 2).select(F.col("id").alias("run_id")))) == [(1, 2, 2, 2, 1)]
+
+
+def test_imported_products_are_described_without_a_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    catalog = session.createDataFrame([(2, 1, "toys"), (1, 2, "pets"), (1, 1, "toys")], "seller_id long, product_id long, category string")
+    products, stock = importer.import_products(catalog)
+    drawn = {r["seller_id"]: r for r in generate.gen_products(session, 3, 1).collect()}
+    found = products.orderBy("seller_id", "product_id").collect()
+    assert [(r["seller_id"], r["product_id"], r["category"]) for r in found] == [(1, 1, "toys"), (1, 2, "pets"), (2, 1, "toys")]
+    assert [(r["name"], r["sku"], r["price_cents"]) for r in found] == [
+        (drawn[k]["name"], drawn[k]["sku"], drawn[k]["price_cents"]) for k in (1, 2, 3)]
+    # the only join left gives the ranks
+    assert products._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    assert stock.count() == 3
