@@ -3,11 +3,13 @@ process everything available, checkpointing offsets and state."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrace.schemas import SCHEMAS
-from shoptrace.session import path_exists
+from shoptrace.session import move_path, path_exists
 
 
 def stream_table(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None,
@@ -33,6 +35,14 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Writes ``df`` to a folder that appears when it is complete; one that is there stays."""
+    if not path_exists(df.sparkSession, path):
+        unfinished = f"{path.rsplit('/', 2)[0]}/_unfinished/{uuid.uuid4().hex}"
+        df.write.parquet(unfinished)
+        move_path(df.sparkSession, unfinished, path)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``trigger(availableNow=True)`` and surface errors."""
     query.awaitTermination()

@@ -3,15 +3,16 @@
 Both logs are one stream. A session window per (run_id, worker, tid) gathers a
 transaction's rows: its submissions, its replies and redelivered copies, until no further
 row came for the longer of the horizon (the grace period, or the largest latency) and the
-time that rows may arrive late. The watermark then closes the session, once. What follows
-runs in the same stream, in the JVM:
+time that rows may arrive late. A transaction is closed, once, when both logs have come
+that far:
 
-* a session whose earliest submission got no reply in time is written as a timeout;
-* a session's latency is added to its epoch. Epochs are counted per hour of event time,
-  since the watermark must be able to close counts; reading adds these parts up.
+* if its earliest submission got no reply in time, it is written as a timeout;
+* its latency is added to its epoch. Reading adds up what the micro-batches counted.
 
-File sinks commit each micro-batch once, so a restart repeats nothing. Copies of a row that
-arrive later than ``delay`` are dropped or count as a transaction of their own.
+Each micro-batch writes its transactions to a folder of their own, and the next one takes
+up those that are still open, so memory does not grow with their number. A micro-batch that
+runs again after a restart keeps what it has already written. Copies of a row that arrive
+later than ``delay`` are dropped or count as a transaction of their own.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from shoptrace.functions.timecols import micros
 from shoptrace.operators import metrics
 from shoptrace.operators.logs import completed_by
-from shoptrace.streaming.common import read_sink, run_available, start_available
+from shoptrace.session import apply_defaults, path_exists
+from shoptrace.streaming.common import read_sink, run_available, start_available, write_once
 
+TRANSACTIONS_SCHEMA = ("run_id bigint, worker string, tid string, events array<struct<ts: timestamp, tx_type: string>>, "
+                       "closed boolean")
 TIMEOUTS_SCHEMA = "run_id bigint, worker string, tid string, tx_type string, submitted_ts timestamp"
 EPOCHS_SCHEMA = "run_id bigint, epoch int, tx_type string, n bigint, total_us bigint"
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
@@ -37,56 +41,87 @@ def seconds(duration: str) -> float:
     return float(number) * _SECONDS[unit]
 
 
-def log_events(submitted: DataFrame, replies: DataFrame, delay: str) -> DataFrame:
+def log_events(submitted: DataFrame, replies: DataFrame) -> DataFrame:
     """One stream of both logs; replies have no ``tx_type``."""
-    return submitted.withWatermark("ts", delay).select("run_id", "worker", "tid", "tx_type", "ts").unionByName(
-        replies.withWatermark("ts", delay).select("run_id", "worker", "tid", F.lit(None).cast("string").alias("tx_type"),
-                                                  "ts"))
+    return submitted.select("run_id", "worker", "tid", "tx_type", "ts").unionByName(
+        replies.select("run_id", "worker", "tid", F.lit(None).cast("string").alias("tx_type"), "ts"))
 
 
-def transactions(submitted: DataFrame, replies: DataFrame, horizon_s: float, delay: str) -> DataFrame:
-    """One row per submitted transaction: type, earliest submission, all replies in
-    ascending order, and the event time at which it was closed."""
-    gap = f"{int(max(horizon_s, seconds(delay)) * 1e6) + 1} microseconds"
+def _arrived_until(events: DataFrame, delay_us: int) -> int | None:
+    """The time, in microseconds, up to which both logs have arrived; None before both have begun."""
     sent = F.col("tx_type").isNotNull()
-    both = log_events(submitted, replies, delay).groupBy("run_id", "worker", "tid", F.session_window("ts", gap).alias("w"))
-    return both.agg(
-        F.min(F.when(sent, F.struct("ts", "tx_type"))).alias("first"),
-        F.array_sort(F.collect_set(F.when(~sent, F.col("ts")))).alias("replies"),
-    ).where("first is not null").select(
-        "run_id", "worker", "tid", "first.tx_type", F.col("first.ts").alias("submitted_ts"), "replies",
-        F.window_time("w").alias("closed_ts"))
-
-
-def _write(out: DataFrame, out_dir: str, name: str) -> str:
-    run_available(start_available(out.writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", f"{out_dir}/_ck/{name}"), f"{out_dir}/{name}"))
+    last_sent, last_reply = events.agg(F.max(F.when(sent, micros(F.col("ts")))), F.max(F.when(~sent, micros(F.col("ts"))))).first()
+    return None if last_sent is None or last_reply is None else min(last_sent, last_reply) - delay_us
+
+
+def transactions(events: DataFrame, gap_us: int) -> DataFrame:
+    """One row per transaction: its distinct log rows and the time at which it can be closed."""
+    by_key = events.repartition("run_id", "worker", "tid")  # nearly every row of a log has a key of its own
+    return by_key.groupBy("run_id", "worker", "tid", F.session_window("ts", f"{gap_us} microseconds").alias("w")).agg(
+        F.collect_set(F.struct("ts", "tx_type")).alias("events")).select(
+        "run_id", "worker", "tid", "events", micros(F.col("w.end")).alias("closes_us"))
+
+
+def submitted_transactions(found: DataFrame) -> DataFrame:
+    """Type, earliest submission and all replies, in ascending order, of those that were submitted."""
+    first = F.array_min(F.filter("events", lambda e: e["tx_type"].isNotNull()))
+    replies = F.transform(F.filter("events", lambda e: e["tx_type"].isNull()), lambda e: e["ts"])
+    return found.select("run_id", "worker", "tid", first.alias("first"), F.array_sort(replies).alias("replies")).where(
+        "first is not null").select("run_id", "worker", "tid", "first.tx_type", F.col("first.ts").alias("submitted_ts"), "replies")
+
+
+def _write_closed(submitted: DataFrame, replies: DataFrame, result, out_dir: str, name: str, horizon_s: float, delay: str) -> str:
+    """Writes ``result(transactions)`` of the submitted transactions that each micro-batch closes."""
+    delay_us = int(seconds(delay) * 1e6)
+    gap_us = max(int(horizon_s * 1e6), delay_us) + 1
+
+    def close(arrived: DataFrame, batch: int) -> None:
+        spark = apply_defaults(arrived.sparkSession)
+        seen = lambda n: read_sink(spark, f"{out_dir}/_transactions/{name}/{n}", TRANSACTIONS_SCHEMA)
+        if not path_exists(spark, f"{out_dir}/_transactions/{name}/{batch}"):
+            waiting = seen(batch - 1).where("not closed").select("run_id", "worker", "tid", F.inline("events"))
+            before = _arrived_until(waiting, delay_us)
+            if before is not None:
+                arrived = arrived.where(micros(F.col("ts")) + gap_us > before)
+            events = waiting.unionByName(arrived)
+            # The latest row of each log always waits, so this time never goes back.
+            until = _arrived_until(events, delay_us)
+            closed = F.lit(False) if until is None else F.col("closes_us") <= until
+            write_once(transactions(events, gap_us).select("run_id", "worker", "tid", "events", closed.alias("closed")),
+                       f"{out_dir}/_transactions/{name}/{batch}")
+        write_once(result(submitted_transactions(seen(batch).where("closed"))), f"{out_dir}/{name}/batch={batch}")
+
+    run_available(start_available(log_events(submitted, replies).writeStream.foreachBatch(close).option(
+        "checkpointLocation", f"{out_dir}/_ck/{name}")))
     return f"{out_dir}/{name}"
 
 
 def write_timeouts(submitted: DataFrame, replies: DataFrame, out_dir: str, grace_s: float, delay: str) -> str:
     """Writes every transaction without a reply from its submission to ``grace_s`` after
     it, both ends included, to a folder that holds nothing else."""
-    t = transactions(submitted, replies, grace_s, delay)
-    waited = lambda r: micros(r) - micros(F.col("submitted_ts"))
-    late = ~F.exists("replies", lambda r: waited(r).between(0, int(grace_s * 1e6)))
-    return _write(t.where(late).select("run_id", "worker", "tid", "tx_type", "submitted_ts"), out_dir, "timeouts")
+    def timeouts(t: DataFrame) -> DataFrame:
+        waited = lambda r: micros(r) - micros(F.col("submitted_ts"))
+        late = ~F.exists("replies", lambda r: waited(r).between(0, int(grace_s * 1e6)))
+        return t.where(late).select("run_id", "worker", "tid", "tx_type", "submitted_ts")
+
+    return _write_closed(submitted, replies, timeouts, out_dir, "timeouts", grace_s, delay)
 
 
 def read_timeouts(spark: SparkSession, path: str) -> DataFrame:
-    return read_sink(spark, path, TIMEOUTS_SCHEMA)
+    return read_sink(spark, path, TIMEOUTS_SCHEMA).drop("batch")
 
 
 def write_epochs(submitted: DataFrame, replies: DataFrame, runs: DataFrame, out_dir: str, max_latency_s: float,
                  delay: str) -> str:
     """Keeps count and summed latency per run, epoch and type, of transactions whose
     earliest reply came by the run's finish and within ``max_latency_s``."""
-    t = transactions(submitted, replies, max_latency_s, delay).withColumn("end_ts", F.get("replies", F.lit(0)))
-    t = completed_by(t, runs, "end_ts").withColumn("latency_us", micros(F.col("end_ts")) - micros(F.col("submitted_ts")))
-    t = metrics.with_epochs(t.where(F.col("latency_us").between(0, int(max_latency_s * 1e6))), runs)
-    counts = t.groupBy("run_id", "epoch", "tx_type", F.window("closed_ts", "1 hour")).agg(
-        F.count("*").alias("n"), F.sum("latency_us").alias("total_us")).drop("window")
-    return _write(counts, out_dir, "epochs")
+    def epochs(t: DataFrame) -> DataFrame:
+        t = completed_by(t.withColumn("end_ts", F.get("replies", F.lit(0))), runs, "end_ts")
+        t = t.withColumn("latency_us", micros(F.col("end_ts")) - micros(F.col("submitted_ts")))
+        t = metrics.with_epochs(t.where(F.col("latency_us").between(0, int(max_latency_s * 1e6))), runs)
+        return t.groupBy("run_id", "epoch", "tx_type").agg(F.count("*").alias("n"), F.sum("latency_us").alias("total_us"))
+
+    return _write_closed(submitted, replies, epochs, out_dir, "epochs", max_latency_s, delay)
 
 
 def read_epochs(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:

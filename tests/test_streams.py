@@ -217,5 +217,15 @@ def test_running_poison_counts_survive_a_replay(spark, tmp_path):
     assert rows == [(1, "CUSTOMER_SESSION", 1), (1, "PRICE_UPDATE", 2), (1, "UPDATE_PRODUCT", 0)]
 
 
+def test_open_transactions_wait_in_files_not_in_memory(spark, tmp_path):
+    def job(out):
+        return stream_jobs.stream_timeouts(spark, f"{tmp_path}/tx_submitted/*", f"{tmp_path}/tx_replies/*", out)
+
+    assert stream(spark, tmp_path, LOGS[:1], job, "timeouts", False) == []
+    assert not (tmp_path / "out/_ck/timeouts/state").exists()
+    waiting = spark.read.parquet(f"{tmp_path}/out/_transactions/timeouts/0").where("not closed")
+    assert sorted(r["tid"] for r in waiting.collect()) == ["answered", "early", "edge", "late", "never", "twice"]
+
+
 def test_durations():
     assert [latency.seconds(d) for d in ("2 minutes", "1 hour", "1.5 seconds")] == [120, 3600, 1.5]
