@@ -4,6 +4,7 @@ process everything available, checkpointing offsets and state."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,11 +36,15 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Writes ``df`` to a folder that appears when it is complete; one that is there stays."""
+def write_once(df: DataFrame, path: str, rest: Callable[[DataFrame], DataFrame | None] | None = None) -> None:
+    """Writes ``df`` to a folder that appears when it is complete; one that is there stays.
+    ``rest`` gets the written rows and returns those to add, if any."""
     if not path_exists(df.sparkSession, path):
         unfinished = f"{path.rsplit('/', 2)[0]}/_unfinished/{uuid.uuid4().hex}"
         df.write.parquet(unfinished)
+        more = rest(df.sparkSession.read.schema(df.schema).parquet(unfinished)) if rest else None
+        if more is not None:
+            more.write.mode("append").parquet(unfinished)
         move_path(df.sparkSession, unfinished, path)
 
 

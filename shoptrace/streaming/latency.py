@@ -9,6 +9,9 @@ that far:
 * if its earliest submission got no reply in time, it is written as a timeout;
 * its latency is added to its epoch. Reading adds up what the micro-batches counted.
 
+Nearly every transaction has a few rows close together, which minima and maxima describe in
+full. Only the others have their rows gathered in session windows, which takes sorting.
+
 Each micro-batch writes its transactions to a folder of their own, and the next one takes
 up those that are still open, so memory does not grow with their number. A micro-batch that
 runs again after a restart keeps what it has already written. Copies of a row that arrive
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from shoptrace.functions.timecols import micros
 from shoptrace.operators import metrics
 from shoptrace.operators.logs import completed_by
-from shoptrace.session import apply_defaults, path_exists
+from shoptrace.schemas import LOG_KEY, TX_TYPES
+from shoptrace.session import apply_defaults, bounded_broadcast, path_exists
 from shoptrace.streaming.common import read_sink, run_available, start_available, write_once
 
 TRANSACTIONS_SCHEMA = ("run_id bigint, worker string, tid string, events array<struct<ts: timestamp, tx_type: string>>, "
@@ -54,6 +58,30 @@ def _arrived_until(events: DataFrame, delay_us: int) -> int | None:
     return None if last_sent is None or last_reply is None else min(last_sent, last_reply) - delay_us
 
 
+def brief_transactions(events: DataFrame, gap_us: int) -> DataFrame:
+    """One row per log key, like those of ``transactions``. ``events`` has the first and last
+    submission and all distinct replies. It is null, as is ``closes_us``, for keys that need
+    ``transactions``: rows too far apart, more than two replies, or types that differ or are unknown.
+    """
+    types, ts = F.array(*[F.lit(t) for t in TX_TYPES]), F.col("ts")
+    sent = F.col("tx_type").isNotNull()
+    code = F.array_position(types, F.col("tx_type")).cast("int")
+    found = events.repartition(*LOG_KEY).groupBy(*LOG_KEY).agg(
+        F.min(F.when(sent, ts)).alias("sent"), F.max(F.when(sent, ts)).alias("last_sent"),
+        F.min(F.when(~sent, ts)).alias("reply"), F.max(F.when(~sent, ts)).alias("last_reply"),
+        F.count_if(~sent).alias("replies"), F.min(code).alias("code"), F.max(code).alias("last_code"))
+    first, last = micros(F.least("sent", "reply")), micros(F.greatest("last_sent", "last_reply"))
+    one_type = F.col("sent").isNull() | ((F.col("code") > 0) & (F.col("code") == F.col("last_code")))
+    brief = one_type & (last - first < gap_us) & ((F.col("replies") <= 2) | (F.col("reply") == F.col("last_reply")))
+    tx_type = F.when(F.col("code") > 0, F.element_at(types, F.col("code")))
+    row = lambda at, kind: F.struct(at.alias("ts"), kind.alias("tx_type"))
+    other = lambda a, b: F.when(F.col(b) > F.col(a), F.col(b))
+    no_type = F.lit(None).cast("string")
+    rows = F.filter(F.array(row(F.col("sent"), tx_type), row(other("sent", "last_sent"), tx_type), row(F.col("reply"), no_type),
+                            row(other("reply", "last_reply"), no_type)), lambda e: e["ts"].isNotNull())
+    return found.select(*LOG_KEY, F.when(brief, rows).alias("events"), F.when(brief, last + gap_us).alias("closes_us"))
+
+
 def transactions(events: DataFrame, gap_us: int) -> DataFrame:
     """One row per transaction: its distinct log rows and the time at which it can be closed."""
     by_key = events.repartition("run_id", "worker", "tid")  # nearly every row of a log has a key of its own
@@ -86,9 +114,15 @@ def _write_closed(submitted: DataFrame, replies: DataFrame, result, out_dir: str
             events = waiting.unionByName(arrived)
             # The latest row of each log always waits, so this time never goes back.
             until = _arrived_until(events, delay_us)
-            closed = F.lit(False) if until is None else F.col("closes_us") <= until
-            write_once(transactions(events, gap_us).select("run_id", "worker", "tid", "events", closed.alias("closed")),
-                       f"{out_dir}/_transactions/{name}/{batch}")
+            closed = F.col("closes_us") <= F.lit(until if until is not None else -2 ** 63)
+            columns = [*LOG_KEY, "events", closed.alias("closed")]
+
+            def others(brief: DataFrame) -> DataFrame | None:
+                keys = brief.where("closed is null").select(*LOG_KEY)
+                if not keys.isEmpty():
+                    return transactions(events.join(bounded_broadcast(keys), LOG_KEY, "left_semi"), gap_us).select(*columns)
+
+            write_once(brief_transactions(events, gap_us).select(*columns), f"{out_dir}/_transactions/{name}/{batch}", others)
         write_once(result(submitted_transactions(seen(batch).where("closed"))), f"{out_dir}/{name}/batch={batch}")
 
     run_available(start_available(log_events(submitted, replies).writeStream.foreachBatch(close).option(

@@ -227,5 +227,32 @@ def test_open_transactions_wait_in_files_not_in_memory(spark, tmp_path):
     assert sorted(r["tid"] for r in waiting.collect()) == ["answered", "early", "edge", "late", "never", "twice"]
 
 
+def test_short_transactions_equal_those_of_session_windows(spark):
+    rng = random.Random(6)
+    rows = [(1, "customer", str(rng.randrange(300)), rng.choice([None, None, "NONE", "PRICE_UPDATE", "NEW_TYPE"]), at(rng.randrange(30)))
+            for _ in range(700)]
+    events = spark.createDataFrame(rows + rows[:50], "run_id bigint, worker string, tid string, tx_type string, ts timestamp")
+    brief = latency.brief_transactions(events, 10_000_000)
+    found = {r["tid"]: r for r in brief.where("closes_us is not null").collect()}
+    windows = [r for r in latency.transactions(events, 10_000_000).collect() if r["tid"] in found]
+    assert len(windows) == len(found) > 50 and brief.where("closes_us is null").count() > 50
+    for r in windows:
+        got, sent_at = found[r["tid"]], sorted(e for e in r["events"] if e["tx_type"])
+        kept = {*sent_at[:1], *sent_at[-1:], *(e for e in r["events"] if not e["tx_type"])}
+        assert (set(got["events"]), len(got["events"]), got["closes_us"]) == (kept, len(kept), r["closes_us"])
+    assert "Sort" not in brief._jdf.queryExecution().executedPlan().toString()
+
+
+def test_transactions_with_many_replies_or_long_gaps_are_complete(spark, tmp_path):
+    def job(out):
+        return stream_jobs.stream_timeouts(spark, f"{tmp_path}/tx_submitted/*", f"{tmp_path}/tx_replies/*", out)
+
+    logs = [{"tx_submitted": [sent("middle", 10), sent("none", 10), sent("gap", 0), sent("new", 3, "NEW_TYPE")],
+             "tx_replies": [reply("middle", 1), reply("middle", 12), reply("middle", 40), reply("none", 1), reply("none", 2),
+                            reply("none", 40), reply("gap", 900)]}, *LOGS[2:]]
+    rows = stream(spark, tmp_path, logs, job, "timeouts", True)
+    assert [(r[2], r[3]) for r in rows] == [("gap", "CUSTOMER_SESSION"), ("new", "NEW_TYPE"), ("none", "CUSTOMER_SESSION")]
+
+
 def test_durations():
     assert [latency.seconds(d) for d in ("2 minutes", "1 hour", "1.5 seconds")] == [120, 3600, 1.5]
