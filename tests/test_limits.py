@@ -81,3 +81,13 @@ def test_logs_are_dealt_to_more_partitions_than_the_session_asks_for(spark):
     dealt = int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan).group(1))
     assert dealt > 10 * int(session.conf.get("spark.sql.shuffle.partitions"))
     assert logs.first_replies(rows).rdd.getNumPartitions() == 1
+
+
+def test_a_task_that_deals_a_log_reads_a_small_part_of_it(spark, tmp_path):
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.files.minPartitionNum", "1")  # else the number of cores decides
+    name = F.concat(F.sha2(F.col("id").cast("string"), 512), F.sha2((-F.col("id")).cast("string"), 512))
+    rows = session.range(0, 400_000, 1, 1).select(name.alias("tid"))
+    rows.write.option("parquet.block.size", 4 << 20).parquet(str(tmp_path / "log"))
+    size = sum(f.stat().st_size for f in (tmp_path / "log").glob("*.parquet"))
+    assert session.read.parquet(str(tmp_path / "log")).rdd.getNumPartitions() >= size / (16 << 20) > 2
